@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,15 +79,20 @@ def current_versions(raw_purchases: DataFrame) -> DataFrame:
     """One row per transaction: the version received last, parsed.
 
     A correction re-sends a sale with a later ``received_at``; exact repeats
-    share it.  ``max_by`` is an ordinary aggregate, so the map side keeps only
-    the newest version per transaction before the shuffle, and any split of
-    the feed into batches merged in any order gives the same table.
+    share it.  Nearly every transaction has a single version, so a map-side
+    partial aggregate would reduce nothing; the rows are shuffled once by
+    transaction id and the newest version is kept with ``row_number``.  The
+    text is parsed after the shuffle, over all shuffle partitions, and only
+    for the surviving versions.  Any split of the feed into batches, merged
+    in any order, gives the same table.
     """
-    payload = [c for c in raw_purchases.columns if c != "transaction_id"]
-    latest = raw_purchases.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*payload), "received_at").alias("v")
+    newest_first = Window.partitionBy("transaction_id").orderBy(F.col("received_at").desc())
+    latest = (
+        raw_purchases.withColumn("_version_rank", F.row_number().over(newest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
     )
-    return load_purchases(latest.select("transaction_id", "v.*"))
+    return load_purchases(latest)
 
 
 def distinct_refunds(refunds: DataFrame) -> DataFrame:
