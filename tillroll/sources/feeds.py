@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import blank_to_null, parse_money, parse_sale_time
 from tillroll.sources import schemas
+from tillroll.sources.text import scan_delimited
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -100,6 +101,27 @@ def distinct_refunds(refunds: DataFrame) -> DataFrame:
     return refunds.dropDuplicates(["refund_id"])
 
 
+def read_delimited_feeds(spark: SparkSession, paths: dict[str, str], sep: str = "|") -> dict[str, DataFrame]:
+    """Typed products, customers, sales and refunds from headerless delimited text.
+
+    ``paths`` maps ``products``, ``customers``, ``sales`` and ``refunds`` to
+    files or folders.  Each is read with its declared schema: a short record
+    is padded with NULL, extra fields are dropped and a field that does not
+    fit its type is NULL.  Text records carry no arrival time, so every sale
+    is its own current version.
+    """
+    no_arrival = F.lit(None).cast("timestamp_ntz").alias("received_at")
+    products = load_products(scan_delimited(spark, paths["products"], schemas.RAW_PRODUCTS, sep))
+    customers = load_customers(scan_delimited(spark, paths["customers"], schemas.RAW_CUSTOMERS, sep))
+    sales = load_purchases(
+        scan_delimited(spark, paths["sales"], schemas.DELIMITED_SALES, sep).select("*", no_arrival)
+    )
+    refunds = load_refunds(
+        scan_delimited(spark, paths["refunds"], schemas.DELIMITED_REFUNDS, sep).select("*", no_arrival)
+    )
+    return {"products": products, "customers": customers, "sales": sales, "refunds": refunds}
+
+
 class FeedSet:
     """The retail feeds stored as ``<tables_dir>/<name>.<fmt>``."""
 

@@ -81,6 +81,11 @@ RAW_EXPORT_LINES = _schema(
     ("line", StringType()),
 )
 
+# Field order of the headerless '|'-delimited sales and refund text exports,
+# which carry no arrival time.
+DELIMITED_SALES = _schema(*[(f.name, f.dataType) for f in RAW_PURCHASES.fields if f.name != "received_at"])
+DELIMITED_REFUNDS = _schema(*[(f.name, f.dataType) for f in RAW_REFUNDS.fields if f.name != "received_at"])
+
 # ---- typed tables -------------------------------------------------------------
 
 PRODUCTS = _schema(
