@@ -33,13 +33,16 @@ def publish_purchases_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     """Publish current sales partitioned by sale year and month; return the table.
 
     Readers filtering on a period then read only that period's folders.
-    Rows are clustered by the partition columns before the write so each task
-    writes few files.
+    Rows are range-partitioned on (year, month, transaction id) before the
+    write: each task holds a contiguous slice of the calendar and writes one
+    or two month folders, and a busy month is split over several tasks
+    instead of landing in one.
     """
     db = ensure_database(spark, database(spark))
     name = f"{db}.sales_by_month"
     sales = with_sale_month(FeedSet(spark, tables_dir).sales())
-    clustered = sales.repartition("sale_year", "sale_month")
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = sales.repartitionByRange(slices, "sale_year", "sale_month", "transaction_id")
     sinks.publish_table(clustered, name, output_path(spark, "tables", "sales_by_month"), ["sale_year", "sale_month"])
     return spark.table(name)
 

@@ -204,7 +204,10 @@ def refund_matching_stream(
         if batch.isEmpty():
             return
         new_sales = load_purchases(batch.where(F.col("kind") == "sale").select("sale.*"))
-        new_refunds = load_refunds(batch.where(F.col("kind") == "refund").select("refund.*"))
+        # a refund without a sale id can never match, so it is not kept
+        new_refunds = load_refunds(batch.where(F.col("kind") == "refund").select("refund.*")).where(
+            F.col("original_transaction_id").isNotNull()
+        )
         sales.upsert(new_sales, batch_id)
         refunds.upsert(new_refunds, batch_id)
         touched = (
