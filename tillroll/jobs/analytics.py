@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import analytics
-from tillroll.sources.feeds import FEED_CTES_SQL, FeedSet
+from tillroll.sources.feeds import FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 
 SAMPLE_FRACTION = 0.01
 
@@ -185,3 +185,56 @@ SELECT p.product_type, s.total_amount,
 FROM sales s LEFT JOIN products p ON s.product_id = p.product_id
 WHERE s.total_amount IS NOT NULL
 """
+
+
+def sale_corrections_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sale_corrections_monthly(FeedSet(spark, tables_dir).raw_purchases())
+
+
+def refund_delay_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = FeedSet(spark, tables_dir)
+    return analytics.refund_delay_by_type(feeds.sales(), feeds.unique_refunds(), feeds.products())
+
+
+def discounted_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = FeedSet(spark, tables_dir)
+    return analytics.discounted_sales_by_product(feeds.sales(), feeds.products())
+
+
+SALE_CORRECTIONS_MONTHLY_SQL = f"""
+WITH p AS ({LOAD_PURCHASES_SQL}),
+per_sale AS (
+  SELECT transaction_id, count(*) AS rows_, count(DISTINCT received_at) AS versions,
+         arg_max(sold_at, received_at) AS sold_at, arg_max(total_amount, received_at) AS cur,
+         arg_min(total_amount, received_at) AS first_
+  FROM p GROUP BY transaction_id)
+SELECT CAST(year(sold_at) AS INTEGER) AS sale_year, CAST(month(sold_at) AS INTEGER) AS sale_month,
+       count(*)::BIGINT AS sale_count, count(*) FILTER (WHERE versions > 1)::BIGINT AS corrected_count,
+       sum(rows_ - versions)::BIGINT AS repeated_rows,
+       CAST(coalesce(sum(CASE WHEN versions > 1 THEN cur - first_ END), 0) AS DECIMAL(28,2)) AS amount_change
+FROM per_sale WHERE sold_at IS NOT NULL GROUP BY 1, 2
+"""
+
+REFUND_DELAY_BY_TYPE_SQL = f"""
+WITH {FEED_CTES_SQL},
+linked AS (
+  SELECT p.product_type, epoch(r.refunded_at - s.sold_at) / 86400.0 AS delay
+  FROM unique_refunds r JOIN sales s ON r.original_transaction_id = s.transaction_id
+  LEFT JOIN products p ON s.product_id = p.product_id)
+SELECT product_type, count(*)::BIGINT AS refund_count, avg(delay) AS avg_delay_days,
+       count(*) FILTER (WHERE delay > 30)::BIGINT AS late_count,
+       count(*) FILTER (WHERE delay < 0)::BIGINT AS early_count
+FROM linked GROUP BY product_type
+"""
+
+DISCOUNTED_SALES_BY_PRODUCT_SQL = f"""
+WITH {FEED_CTES_SQL}
+SELECT s.product_id, count(*)::BIGINT AS sale_count,
+       count(*) FILTER (WHERE s.total_amount < p.product_price * s.total_quantity)::BIGINT AS discounted_count,
+       CAST(coalesce(sum(CASE WHEN s.total_amount < p.product_price * s.total_quantity
+                              THEN p.product_price * s.total_quantity - s.total_amount END), 0) AS DECIMAL(28,2))
+         AS discount_amount
+FROM sales s JOIN products p ON s.product_id = p.product_id
+WHERE s.total_amount IS NOT NULL AND s.total_quantity >= 1 AND p.product_price IS NOT NULL
+GROUP BY s.product_id
+"""

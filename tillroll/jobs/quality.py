@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs.lines import PARSE_EXPORT_LINES_SQL, parse_export_lines
 from tillroll.plans import quality
 from tillroll.session import database, ensure_database, output_path
 from tillroll.sources import sinks
@@ -70,3 +71,23 @@ SELECT r.refund_id, r.original_transaction_id,
        ELSE 'ok' END AS status
 FROM unique_refunds r LEFT JOIN sales s ON r.original_transaction_id = s.transaction_id
 """
+
+
+def export_customer_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that disagree with the customer list for the same id."""
+    feeds = FeedSet(spark, tables_dir)
+    return quality.export_customer_drift(parse_export_lines(spark, tables_dir), feeds.customers())
+
+
+EXPORT_CUSTOMER_DRIFT_SQL = f"""
+WITH {FEED_CTES_SQL},
+parsed AS ({PARSE_EXPORT_LINES_SQL})
+SELECT e.file_name, e.line_no, e.customer_id,
+       e.customer_first_name IS DISTINCT FROM c.customer_first_name AS first_name_differs,
+       e.customer_last_name IS DISTINCT FROM c.customer_last_name AS last_name_differs,
+       e.phone_number IS DISTINCT FROM c.phone_number AS phone_differs
+FROM parsed e JOIN customers c ON e.customer_id = c.customer_id
+WHERE e.customer_first_name IS DISTINCT FROM c.customer_first_name
+   OR e.customer_last_name IS DISTINCT FROM c.customer_last_name
+   OR e.phone_number IS DISTINCT FROM c.phone_number
+"""

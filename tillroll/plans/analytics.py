@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale
+from tillroll.sources.feeds import load_purchases
 
 
 def _zero_money():
@@ -204,3 +205,79 @@ def approx_amount_quantiles_by_type(sales: DataFrame, products: DataFrame, accur
 def sample_rows(df: DataFrame, fraction: float, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def sale_corrections_monthly(raw_purchases: DataFrame) -> DataFrame:
+    """Per sale month: sales, sales re-sent as corrections, exact repeat rows, money changed.
+
+    A transaction is corrected when the feed holds more than one version
+    (distinct ``received_at``) of it; repeats are rows beyond one per version.
+    ``amount_change`` is current minus first amount over corrected sales where
+    both parse.  The month is that of the current version's sale time.
+    """
+    parsed = load_purchases(raw_purchases)
+    per_sale = parsed.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("received_at").alias("_versions"),
+        F.max_by("sold_at", "received_at").alias("sold_at"),
+        F.max_by("total_amount", "received_at").alias("_current"),
+        F.min_by("total_amount", "received_at").alias("_first"),
+    )
+    corrected = F.col("_versions") > 1
+    return (
+        per_sale.where(F.col("sold_at").isNotNull())
+        .groupBy(F.year("sold_at").alias("sale_year"), F.month("sold_at").alias("sale_month"))
+        .agg(
+            F.count(F.lit(1)).alias("sale_count"),
+            F.count(F.when(corrected, 1)).alias("corrected_count"),
+            F.sum(F.col("_rows") - F.col("_versions")).alias("repeated_rows"),
+            F.coalesce(
+                F.sum(F.when(corrected, F.col("_current") - F.col("_first"))).cast("decimal(28,2)"), _zero_money()
+            ).alias("amount_change"),
+        )
+    )
+
+
+def refund_delay_by_type(sales: DataFrame, unique_refunds: DataFrame, products: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per product type: refunds of current sales and how long after the sale they came.
+
+    Delays are in days (fractional) from sale time to refund time, over refunds
+    where both times parse.  ``late_count`` counts refunds more than
+    ``late_days`` after the sale, ``early_count`` refunds dated before it.
+    Refunds are joined to one row per sale, and products to the sales.
+    """
+    s = sales.select("transaction_id", "product_id", "sold_at")
+    r = unique_refunds.where(F.col("original_transaction_id").isNotNull()).select(
+        F.col("original_transaction_id").alias("transaction_id"), "refunded_at"
+    )
+    linked = r.join(s, "transaction_id", "inner").join(products.select("product_id", "product_type"), "product_id", "left")
+    delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("refunded_at")).cast("double") / F.lit(86400.0)
+    timed = linked.withColumn("_delay", F.when(F.col("refunded_at").isNotNull() & F.col("sold_at").isNotNull(), delay))
+    return timed.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("refund_count"),
+        F.avg("_delay").alias("avg_delay_days"),
+        F.count(F.when(F.col("_delay") > late_days, 1)).alias("late_count"),
+        F.count(F.when(F.col("_delay") < 0, 1)).alias("early_count"),
+    )
+
+
+def discounted_sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: priced sales, those below list price times quantity, and the discount given.
+
+    Only sales with a parsed amount, a quantity of at least one and a known
+    list price count.  Sales are summed per product before the join.
+    """
+    priced = sales.where(
+        F.col("total_amount").isNotNull() & (F.col("total_quantity") >= 1) & F.col("product_id").isNotNull()
+    ).select("product_id", "total_amount", "total_quantity")
+    list_prices = products.where(F.col("product_price").isNotNull()).select("product_id", "product_price")
+    rows = priced.join(list_prices, "product_id", "inner")
+    full = F.col("product_price") * F.col("total_quantity")
+    below = F.col("total_amount") < full
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.count(F.when(below, 1)).alias("discounted_count"),
+        F.coalesce(F.sum(F.when(below, full - F.col("total_amount"))).cast("decimal(28,2)"), _zero_money()).alias(
+            "discount_amount"
+        ),
+    )

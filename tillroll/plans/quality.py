@@ -60,3 +60,26 @@ def refund_reconciliation(unique_refunds: DataFrame, sales: DataFrame) -> DataFr
         .otherwise("ok")
     )
     return rows.select("refund_id", "original_transaction_id", status.alias("status"))
+
+
+def export_customer_drift(parsed_export: DataFrame, customers: DataFrame) -> DataFrame:
+    """Export records whose id names a customer but whose fields differ from the customer list.
+
+    Fields compare exactly (NULL equals only NULL), so blanks, case and a
+    trailing carriage return count as differences.  One row per export line
+    with at least one differing field.
+    """
+    c = customers.select(
+        "customer_id",
+        F.col("customer_first_name").alias("_first"),
+        F.col("customer_last_name").alias("_last"),
+        F.col("phone_number").alias("_phone"),
+    )
+    joined = parsed_export.join(c, "customer_id", "inner")
+    flags = [
+        (~F.col("customer_first_name").eqNullSafe(F.col("_first"))).alias("first_name_differs"),
+        (~F.col("customer_last_name").eqNullSafe(F.col("_last"))).alias("last_name_differs"),
+        (~F.col("phone_number").eqNullSafe(F.col("_phone"))).alias("phone_differs"),
+    ]
+    flagged = joined.select("file_name", "line_no", "customer_id", *flags)
+    return flagged.where(F.col("first_name_differs") | F.col("last_name_differs") | F.col("phone_differs"))
