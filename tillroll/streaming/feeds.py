@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +46,19 @@ def read_feed_stream(
     return reader.parquet(path)
 
 
+def held_batch(fn):
+    """Keep a micro-batch in memory (spilling to disk) while ``fn`` reads it several times."""
+
+    def wrapped(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return wrapped
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -106,6 +120,7 @@ def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_
     """
     table = KeyedTable(spark, f"{folder}/sales", "transaction_id", "received_at")
 
+    @held_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -200,6 +215,7 @@ def refund_matching_stream(
         F.struct(*refund_cols).alias("refund"),
     )
 
+    @held_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return

@@ -15,7 +15,8 @@ them safe under the at-least-once replay of ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -45,9 +46,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per key: the one with the greatest version (partial aggregate)."""
-    payload = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*payload), version).alias("_v")).select(key, "_v.*")
+    """One row per key: the one with the greatest version.
+
+    Keys rarely repeat, so the rows are shuffled once by key and the newest
+    kept with ``row_number`` (no map-side sort that would reduce nothing).
+    """
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 class KeyedTable:
@@ -93,20 +98,34 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` into the table; rerunning the same batch is harmless."""
         staging = f"{self.path}_staging/batch={batch_id}"
-        if batch.isEmpty():
-            return
-        if not path_exists(self.spark, staging + "/_SUCCESS"):
-            fresh = latest_per_key(batch, self.key, self.version).withColumn(BLOCK, self.block())
-            touched = fresh.select(BLOCK).distinct()
-            old = self.stored(touched)
-            merged = fresh if old is None else latest_per_key(old.unionByName(fresh), self.key, self.version)
-            merged.repartition(BLOCK).write.mode("overwrite").partitionBy(BLOCK).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (
-            staged.repartition(BLOCK)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BLOCK)
-            .parquet(self.path)
-        )
-        remove_own_folder(self.spark, staging)
+        fresh = latest_per_key(batch, self.key, self.version).withColumn(BLOCK, self.block())
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if fresh.isEmpty():
+                return
+            if not self.exists():
+                # nothing stored yet, so nothing can be lost: write the blocks
+                # directly; a rerun after a stop merges with what was written
+                self._replace_blocks(fresh)
+                return
+            if not path_exists(self.spark, staging + "/_SUCCESS"):
+                touched = fresh.select(BLOCK).distinct()
+                merged = latest_per_key(self.stored(touched).unionByName(fresh), self.key, self.version)
+                self._write_blocks(merged, staging, dynamic=False)
+            self._replace_blocks(self.spark.read.parquet(staging))
+            remove_own_folder(self.spark, staging)
+        finally:
+            fresh.unpersist()
+
+    def _write_blocks(self, rows: DataFrame, path: str, dynamic: bool) -> None:
+        # Range slices of (block, key): each task writes one or two block
+        # folders, and a large block is split over several tasks.
+        slices = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartitionByRange(slices, BLOCK, self.key).write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BLOCK).parquet(path)
+
+    def _replace_blocks(self, rows: DataFrame) -> None:
+        """Replace the blocks present in ``rows``; other blocks stay as they are."""
+        self._write_blocks(rows, self.path, dynamic=True)
