@@ -58,7 +58,9 @@ def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> D
 
 def approx_amount_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
-    return analytics.approx_amount_quantiles_by_type(feeds.sales(), feeds.products())
+    return analytics.approx_amount_quantiles_by_type(
+        feeds.sales(), feeds.products(), hot_products=feeds.hot_keys("product_id")
+    )
 
 
 def sample_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,12 +195,14 @@ def sale_corrections_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refund_delay_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
-    return analytics.refund_delay_by_type(feeds.sales(), feeds.unique_refunds(), feeds.products())
+    return analytics.refund_delay_by_type(
+        feeds.sales(), feeds.unique_refunds(), feeds.products(), hot_products=feeds.hot_keys("product_id")
+    )
 
 
 def discounted_sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
-    return analytics.discounted_sales_by_product(feeds.sales(), feeds.products())
+    return analytics.discounted_sales_by_product(feeds.sales(), feeds.products(), feeds.hot_keys("product_id"))
 
 
 SALE_CORRECTIONS_MONTHLY_SQL = f"""

@@ -20,7 +20,13 @@ def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     are written from it; the result is read back from the two tables.
     """
     feeds = FeedSet(spark, tables_dir)
-    checked = quality.validate_purchases(feeds.purchases(), feeds.raw_customers(), feeds.raw_products())
+    checked = quality.validate_purchases(
+        feeds.purchases(),
+        feeds.raw_customers(),
+        feeds.raw_products(),
+        feeds.hot_keys("customer_id"),
+        feeds.hot_keys("product_id"),
+    )
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         db = ensure_database(spark, database(spark))

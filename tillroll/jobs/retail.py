@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_bounds, within, year_bounds
-from tillroll.operators.relational import drop_refunded
+from tillroll.operators.relational import drop_refunded, skew_aware_join
 from tillroll.plans import reports
 from tillroll.session import database, ensure_database, output_path
 from tillroll.sources import sinks
@@ -142,7 +142,8 @@ def unrefunded_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     names = feeds.customers().select("customer_id", "customer_first_name", "customer_last_name")
-    return feeds.sales().join(names, "customer_id", "inner").select(
+    hot = feeds.hot_keys("customer_id")
+    return skew_aware_join(feeds.sales(), names, "customer_id", "inner", hot=hot).select(
         "transaction_id", "customer_id", "customer_first_name", "customer_last_name", "sold_at", "total_amount"
     )
 
@@ -151,10 +152,9 @@ def purchases_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     names = feeds.customers().select("customer_id", "customer_first_name", "customer_last_name")
     kinds = feeds.products().select("product_id", "product_name", "product_type")
+    with_names = skew_aware_join(feeds.sales(), names, "customer_id", "left", hot=feeds.hot_keys("customer_id"))
     return (
-        feeds.sales()
-        .join(names, "customer_id", "left")
-        .join(kinds, "product_id", "left")
+        skew_aware_join(with_names, kinds, "product_id", "left", hot=feeds.hot_keys("product_id"))
         .select(
             "transaction_id",
             "customer_id",
@@ -173,14 +173,22 @@ def purchases_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_sales_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products FULL JOIN current sales on product id, both keys kept.
 
-    Built as ``sales LEFT JOIN products`` (which adaptive execution can split
-    on a best-selling product) plus the products no sale names.
+    Built as ``sales LEFT JOIN products`` (best-selling products joined to a
+    broadcast of their own rows) plus the products no sale names.
     """
     feeds = FeedSet(spark, tables_dir)
     products = feeds.products().select("product_id", "product_name", "product_type")
-    sales = feeds.sales().select(F.col("product_id").alias("sale_product_id"), "transaction_id")
-    with_product = sales.join(products, sales["sale_product_id"] == products["product_id"], "left")
-    sold_ids = sales.select("sale_product_id").where(F.col("sale_product_id").isNotNull()).distinct()
+    sales = feeds.sales().select("product_id", "transaction_id")
+    with_product = skew_aware_join(sales, products, "product_id", "left", hot=feeds.hot_keys("product_id")).select(
+        F.when(F.col("product_name").isNotNull(), F.col("product_id")).alias("product_id"),
+        "product_name",
+        "product_type",
+        F.col("product_id").alias("sale_product_id"),
+        "transaction_id",
+    )
+    sold_ids = (
+        sales.select(F.col("product_id").alias("sale_product_id")).where(F.col("sale_product_id").isNotNull()).distinct()
+    )
     unsold = products.join(sold_ids, products["product_id"] == sold_ids["sale_product_id"], "left_anti")
     cols = ["product_id", "product_name", "product_type", "sale_product_id", "transaction_id"]
     return with_product.select(*cols).unionByName(unsold, allowMissingColumns=True).select(*cols)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.relational import skew_aware_join
+
 
 def count_by_key(df: DataFrame, key: str, out: str = "pair_count") -> DataFrame:
     """Rows per key, repeated rows and NULL values included."""
@@ -57,12 +59,12 @@ def full_outer_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join on ``key`` with one merged key column.
 
     Written as a left outer join plus the right rows whose key the left side
-    never has.  The left outer join can be split on a hot key by adaptive
-    execution (a full outer join cannot), and the anti join only ships the
-    distinct left keys.  NULL keys never match.
+    never has.  Hot left keys are joined to a broadcast of their own right
+    rows (a full outer join could neither broadcast nor be split), and the
+    anti join only ships the distinct left keys.  NULL keys never match.
     """
+    matched = skew_aware_join(left, right, key, "left")
     r = right.withColumnRenamed(key, "_rkey")
-    matched = left.join(r, left[key] == r["_rkey"], "left").drop("_rkey")
     left_keys = left.select(F.col(key).alias("_lkey")).where(F.col("_lkey").isNotNull()).distinct()
     unmatched = r.join(left_keys, r["_rkey"] == left_keys["_lkey"], "left_anti").withColumnRenamed("_rkey", key)
     return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale
+from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale, skew_aware_join
 from tillroll.sources.feeds import load_purchases
 
 
@@ -184,15 +184,20 @@ def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def approx_amount_quantiles_by_type(sales: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_quantiles_by_type(
+    sales: DataFrame, products: DataFrame, accuracy: int = 10000, hot_products: list | None = None
+) -> DataFrame:
     """Approximate median and 90th percentile of sale amount per product type.
 
     ``percentile_approx`` keeps a bounded sketch per group and per task, so a
     hot type costs no more memory than a rare one; each answer is an amount
     that occurs in the group.
     """
-    typed = sales.where(F.col("total_amount").isNotNull()).join(
-        products.select("product_id", "product_type"), "product_id", "left"
+    typed = skew_aware_join(
+        sales.where(F.col("total_amount").isNotNull()).select("product_id", "total_amount"),
+        products.select("product_id", "product_type"),
+        "product_id",
+        hot=hot_products,
     )
     q = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
     return typed.groupBy("product_type").agg(q.alias("_q")).select(
@@ -238,7 +243,13 @@ def sale_corrections_monthly(raw_purchases: DataFrame) -> DataFrame:
     )
 
 
-def refund_delay_by_type(sales: DataFrame, unique_refunds: DataFrame, products: DataFrame, late_days: int = 30) -> DataFrame:
+def refund_delay_by_type(
+    sales: DataFrame,
+    unique_refunds: DataFrame,
+    products: DataFrame,
+    late_days: int = 30,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Per product type: refunds of current sales and how long after the sale they came.
 
     Delays are in days (fractional) from sale time to refund time, over refunds
@@ -250,7 +261,9 @@ def refund_delay_by_type(sales: DataFrame, unique_refunds: DataFrame, products:
     r = unique_refunds.where(F.col("original_transaction_id").isNotNull()).select(
         F.col("original_transaction_id").alias("transaction_id"), "refunded_at"
     )
-    linked = r.join(s, "transaction_id", "inner").join(products.select("product_id", "product_type"), "product_id", "left")
+    linked = skew_aware_join(
+        r.join(s, "transaction_id", "inner"), products.select("product_id", "product_type"), "product_id", hot=hot_products
+    )
     delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("refunded_at")).cast("double") / F.lit(86400.0)
     timed = linked.withColumn("_delay", F.when(F.col("refunded_at").isNotNull() & F.col("sold_at").isNotNull(), delay))
     return timed.groupBy("product_type").agg(
@@ -261,7 +274,7 @@ def refund_delay_by_type(sales: DataFrame, unique_refunds: DataFrame, products:
     )
 
 
-def discounted_sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+def discounted_sales_by_product(sales: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
     """Per product: priced sales, those below list price times quantity, and the discount given.
 
     Only sales with a parsed amount, a quantity of at least one and a known
@@ -271,7 +284,7 @@ def discounted_sales_by_product(sales: DataFrame, products: DataFrame) -> DataFr
         F.col("total_amount").isNotNull() & (F.col("total_quantity") >= 1) & F.col("product_id").isNotNull()
     ).select("product_id", "total_amount", "total_quantity")
     list_prices = products.where(F.col("product_price").isNotNull()).select("product_id", "product_price")
-    rows = priced.join(list_prices, "product_id", "inner")
+    rows = skew_aware_join(priced, list_prices, "product_id", "inner", hot=hot_products)
     full = F.col("product_price") * F.col("total_quantity")
     below = F.col("total_amount") < full
     return rows.groupBy("product_id").agg(

@@ -5,19 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.relational import skew_aware_join
 
-def validate_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+
+def validate_purchases(
+    purchases: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    hot_customers: list | None = None,
+    hot_products: list | None = None,
+) -> DataFrame:
     """Every received purchase row with the first failing check, or NULL.
 
     Checks in order: ``bad_time``, ``bad_amount`` (NULL or negative),
     ``bad_quantity`` (NULL or below 1), ``unknown_customer``,
     ``unknown_product``.  The id lookups are left joins against one row per
-    known id; the walk-in guest's share of rows is a skewed key that
-    adaptive execution splits.
+    known id; hot ids (the walk-in guest, best sellers) are joined to a
+    broadcast of their own rows.
     """
     known_customers = customers.select("customer_id", F.lit(True).alias("_known_customer"))
     known_products = products.select("product_id", F.lit(True).alias("_known_product"))
-    rows = purchases.join(known_customers, "customer_id", "left").join(known_products, "product_id", "left")
+    with_customer = skew_aware_join(purchases, known_customers, "customer_id", hot=hot_customers)
+    rows = skew_aware_join(with_customer, known_products, "product_id", hot=hot_products)
     reason = (
         F.when(F.col("sold_at").isNull(), "bad_time")
         .when(F.col("total_amount").isNull() | (F.col("total_amount") < 0), "bad_amount")
