@@ -140,3 +140,20 @@ def test_delimited_scan_pads_drops_and_nulls(spark, scratch):
         fh.write("1|ANA\n2|BO|KIM|155|extra\nX3|CY|DU|177\n")
     rows = sorted(spark_rows(scan_delimited(spark, path, schemas.RAW_CUSTOMERS)), key=lambda r: str(r))
     assert rows == sorted([(1, "ANA", None, None), (2, "BO", "KIM", "155"), (None, "CY", "DU", "177")], key=lambda r: str(r))
+
+
+def test_consecutive_pairs_across_minute_slices(spark):
+    # made-up sales of one customer on one day: the repeat of product 7 spans a
+    # minute boundary, and a NULL product between two 8s breaks that pair
+    rows = [
+        (1, 5, 7, "2014-03-01 10:00:50"),
+        (2, 5, 7, "2014-03-01 10:01:10"),
+        (3, 6, 8, "2014-03-01 11:00:00"),
+        (4, 6, None, "2014-03-01 11:00:30"),
+        (5, 6, 8, "2014-03-01 11:01:00"),
+        (6, 9, 3, "2014-03-01 12:00:00"),
+        (7, 9, 3, "2014-03-01 12:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "transaction_id bigint, customer_id bigint, product_id bigint, t string")
+    sales = df.select("transaction_id", "customer_id", "product_id", F.col("t").cast("timestamp_ntz").alias("sold_at"))
+    assert spark_rows(reports.consecutive_repeat_customers(sales)) == [(2,)]

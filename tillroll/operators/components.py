@@ -12,6 +12,7 @@ changes; lineage is cut by a reliable checkpoint every few rounds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ def min_label_components(
     records = links.select("rec").distinct()
     keyed = reliable_checkpoint(links.where(F.col("key").isNotNull()).distinct())
     labels = reliable_checkpoint(records.select("rec", F.col("rec").alias("label")))
+    held = None
     for round_no in range(1, max_rounds + 1):
         key_labels = keyed.join(labels, "rec").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = keyed.join(key_labels, "key").groupBy("rec").agg(F.min("key_label").alias("offer"))
@@ -48,8 +50,11 @@ def min_label_components(
         if round_no % checkpoint_every == 0:
             updated = reliable_checkpoint(updated)
         else:
-            updated = updated.persist()
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         moved = updated.where(F.col("_moved")).limit(1).count()
+        if held is not None:
+            held.unpersist()
+        held = updated if updated.storageLevel.useMemory or updated.storageLevel.useDisk else None
         labels = updated.select("rec", "label")
         if moved == 0:
             return labels.select(F.col("rec").alias(record_col), F.col("label"))
