@@ -18,7 +18,7 @@ def customer_base_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = customer_base.name_positional(FeedSet(spark, tables_dir).customer_base())
     derived = customer_base.add_years(named, "age", AGE_STEP, "newage")
     path = sinks.write_orc(derived, output_path(spark, "customer_base_orc"))
-    return spark.read.orc(path)
+    return sinks.read_orc(spark, path)
 
 
 def conform_customer_base(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ def write_orc(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def read_orc(spark: SparkSession, path: str) -> DataFrame:
+    """Read an ORC file or folder with the schema stored in its footers."""
+    return spark.read.orc(path)
+
+
 def write_text(df: DataFrame, column: str, path: str, single_file: bool = False) -> str:
     """Replace ``path`` with text files holding one line per row of ``column``."""
     _shape(df.select(column), single_file).write.mode("overwrite").text(path)
