@@ -106,3 +106,18 @@ def test_late_alerts_resume_without_repeats(spark, duck_odd, work):
 )
 def test_stream_jobs_over_stored_feeds(spark, duck_sf001, job, sql):
     assert_same_rows(job(spark, tables_dir("sf0.01")), duck_sf001, sql)
+
+
+def test_upsert_reads_only_touched_blocks(spark, work):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources.feeds import FeedSet
+    from tillroll.streaming.keyed_table import BLOCK, KeyedTable
+
+    table = KeyedTable(spark, os.path.join(work, "sales"), "transaction_id", "received_at", block_bits=10)
+    purchases = FeedSet(spark, tables_dir("odd")).purchases()
+    table.upsert(purchases, 0)
+    touched = purchases.limit(5).select(F.shiftright("transaction_id", 10).alias(BLOCK)).distinct()
+    plan = table.stored(touched)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan
+    assert table.read().count() == purchases.select("transaction_id").distinct().count()
