@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -119,5 +120,5 @@ def test_upsert_reads_only_touched_blocks(spark, work):
     table.upsert(purchases, 0)
     touched = purchases.limit(5).select(F.shiftright("transaction_id", 10).alias(BLOCK)).distinct()
     plan = table.stored(touched)._jdf.queryExecution().executedPlan().toString()
-    assert "dynamicpruningexpression" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*_block#\d+ IN \(", plan), plan
     assert table.read().count() == purchases.select("transaction_id").distinct().count()

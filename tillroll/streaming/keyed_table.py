@@ -62,6 +62,8 @@ class KeyedTable:
     key).  Rows whose ``block_of`` is NULL share one block.
     """
 
+    MAX_LISTED_BLOCKS = 10_000
+
     def __init__(
         self,
         spark: SparkSession,
@@ -89,11 +91,23 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).drop(BLOCK)
 
     def stored(self, touched_blocks: DataFrame) -> DataFrame:
-        """Stored rows of the given blocks (a semi join the scan can prune by)."""
+        """Stored rows of the given blocks.
+
+        A batch touches few blocks (ids rise with time), so their ids are
+        listed and the scan is pruned to those partition folders.  Past
+        ``MAX_LISTED_BLOCKS`` the blocks are matched by a semi join instead.
+        """
         if not self.exists():
             return None
         table = self.spark.read.parquet(self.path)
-        return table.join(touched_blocks, BLOCK, "left_semi")
+        listed = [row[0] for row in touched_blocks.limit(self.MAX_LISTED_BLOCKS + 1).collect()]
+        if len(listed) > self.MAX_LISTED_BLOCKS:
+            return table.join(touched_blocks, BLOCK, "left_semi")
+        values = [b for b in listed if b is not None]
+        wanted = F.col(BLOCK).isin(values) if values else F.lit(False)
+        if len(values) < len(listed):
+            wanted = wanted | F.col(BLOCK).isNull()
+        return table.where(wanted)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` into the table; rerunning the same batch is harmless."""
