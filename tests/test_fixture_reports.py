@@ -106,6 +106,7 @@ def test_unsold_and_repeats_and_years(shop):
 
 
 def test_money_parser(spark):
+    # made-up amounts, junk included on purpose
     values = ["$12", "12", "$1,250.50", "-$5", "$1.005", " $18.99 ", "n/a", "", "$", "12,99", "USD 40", None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(parse_money("t")).collect()]
@@ -114,6 +115,7 @@ def test_money_parser(spark):
 
 
 def test_sale_time_parser(spark):
+    # made-up sale times, impossible dates and other layouts included on purpose
     values = [
         "03/09/2021 10:20:45",
         "03/09/21 10:20:45",
@@ -136,6 +138,7 @@ def test_sale_time_parser(spark):
 
 def test_delimited_scan_pads_drops_and_nulls(spark, scratch):
     path = os.path.join(scratch, "scan-edge.txt")
+    # made-up export records: a short one, a long one and a non-numeric id
     with open(path, "w") as fh:
         fh.write("1|ANA\n2|BO|KIM|155|extra\nX3|CY|DU|177\n")
     rows = sorted(spark_rows(scan_delimited(spark, path, schemas.RAW_CUSTOMERS)), key=lambda r: str(r))

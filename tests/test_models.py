@@ -50,6 +50,7 @@ def test_identity_clusters_match_union_find(spark):
 
 
 def test_identity_links_on_built_rows(spark):
+    # made-up customers and phone numbers
     rows = [
         (1, "ANA", "LUZ", "1-415-555-0101"),
         (2, " ana ", "luz", "(415) 777-0000"),  # same name, same area: linked to 1

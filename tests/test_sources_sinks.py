@@ -23,6 +23,7 @@ def test_text_lines_come_back_in_file_order(spark, scratch):
     folder = os.path.join(scratch, f"text-{uuid.uuid4().hex}")
     os.makedirs(folder)
     expected = {}
+    # made-up export text, written in three files
     for f in range(3):
         text = [f"file{f}|line{i}|" + "x" * (i % 7) for i in range(500)]
         expected[f"part{f}.txt"] = text

@@ -228,7 +228,7 @@ class FeedSet:
 
 # ---- the same readings in SQL, for DuckDB over the stored feeds -------------
 # Each constant is one SELECT over the feeds registered as views under their
-# own names.  They state what the loaders return and serve as test oracles.
+# own names.  They state what the loaders return; the tests compare with them.
 
 
 def money_sql(text: str) -> str:
@@ -285,7 +285,7 @@ SELECT * FROM ({LOAD_REFUNDS_SQL}) r
 QUALIFY row_number() OVER (PARTITION BY refund_id ORDER BY received_at DESC) = 1
 """
 
-# Common table expressions shared by the report oracles.
+# Common table expressions shared by the reports' SQL statements.
 FEED_CTES_SQL = f"""
 sales AS ({CURRENT_PURCHASES_SQL}),
 refunds AS ({LOAD_REFUNDS_SQL}),
