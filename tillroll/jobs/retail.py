@@ -179,8 +179,9 @@ def products_sales_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame
     feeds = FeedSet(spark, tables_dir)
     products = feeds.products().select("product_id", "product_name", "product_type")
     sales = feeds.sales().select("product_id", "transaction_id")
-    with_product = skew_aware_join(sales, products, "product_id", "left", hot=feeds.hot_keys("product_id")).select(
-        F.when(F.col("product_name").isNotNull(), F.col("product_id")).alias("product_id"),
+    listed = products.withColumn("_listed", F.lit(True))
+    with_product = skew_aware_join(sales, listed, "product_id", "left", hot=feeds.hot_keys("product_id")).select(
+        F.when(F.col("_listed"), F.col("product_id")).alias("product_id"),
         "product_name",
         "product_type",
         F.col("product_id").alias("sale_product_id"),
