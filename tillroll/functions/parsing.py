@@ -44,8 +44,8 @@ def parse_sale_time(text: Column | str) -> Column:
     """``MM/dd/yyyy HH:mm:ss`` or ``MM/dd/yy HH:mm:ss`` text to TIMESTAMP_NTZ.
 
     The value is built from its parts, so no session time zone or daylight
-    saving gap can shift it.  Impossible dates (02/30, month 13, second 60),
-    other layouts (ISO text, empty, words) and NULL give NULL.
+    saving gap can shift it.  Impossible dates (02/30, month 13, second 60,
+    year 0000), other layouts (ISO text, empty, words) and NULL give NULL.
     """
     t = F.trim(_col(text))
     long_year = F.length(t) == 19
@@ -57,7 +57,7 @@ def parse_sale_time(text: Column | str) -> Column:
     hour = F.substring(t, -8, 2).cast("int")
     minute = F.substring(t, -5, 2).cast("int")
     second = F.substring(t, -2, 2).cast("int")
-    valid = t.rlike(SALE_TIME_PATTERN) & (second < 60)
+    valid = t.rlike(SALE_TIME_PATTERN) & (second < 60) & (year >= 1)
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 

@@ -244,7 +244,7 @@ def sale_time_sql(text: str) -> str:
     t = f"trim({text})"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/([0-9]{{4}}|[0-9]{{2}}) [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
-        f"AND CAST(right({t}, 2) AS INTEGER) < 60 "
+        f"AND CAST(right({t}, 2) AS INTEGER) < 60 AND NOT (length({t}) = 19 AND substr({t}, 7, 4) = '0000') "
         f"THEN TRY_CAST((CASE WHEN length({t}) = 19 THEN substr({t}, 7, 4) ELSE '20' || substr({t}, 7, 2) END) "
         f"|| '-' || substr({t}, 1, 2) || '-' || substr({t}, 4, 2) || ' ' || right({t}, 8) AS TIMESTAMP) END)"
     )
