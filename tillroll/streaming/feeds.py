@@ -93,18 +93,45 @@ def ingest_purchases(spark: SparkSession, source: str, folder: str, files_per_ba
 # ---- per-day sales kept current -----------------------------------------------------
 
 
-def _daily_versions(folder: str) -> str:
-    return f"{folder}/daily"
+DAILY_SLOTS = 2
+
+
+def _daily_slot(folder: str, batch_id: int) -> str:
+    return f"{folder}/daily/slot={batch_id % DAILY_SLOTS}"
+
+
+def _slot_batch(spark: SparkSession, slot: str):
+    """The batch whose per-day table the slot holds, or None if it holds none."""
+    marker = f"{slot}/committed"
+    if not path_exists(spark, marker + "/_SUCCESS"):
+        return None
+    return spark.read.parquet(marker).first()["batch_id"]
 
 
 def latest_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete version of the per-day table."""
-    root = _daily_versions(folder)
-    if not path_exists(spark, root):
+    """The per-day table of the newest committed batch.
+
+    Batches write the two slots in turn; a slot's marker is written after its
+    table, so a stop during a write leaves the other slot as the newest
+    committed one.
+    """
+    committed = []
+    for n in range(DAILY_SLOTS):
+        slot = f"{folder}/daily/slot={n}"
+        batch = _slot_batch(spark, slot)
+        if batch is not None:
+            committed.append((batch, slot))
+    if not committed:
         return None
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    _, slot = max(committed)
+    return spark.read.schema("sale_date date, sale_count bigint, amount decimal(28,2)").parquet(f"{slot}/table")
+
+
+def _commit_daily(spark: SparkSession, daily: DataFrame, folder: str, batch_id: int) -> None:
+    slot = _daily_slot(folder, batch_id)
+    daily.coalesce(1).write.mode("overwrite").parquet(f"{slot}/table")
+    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+    marker.write.mode("overwrite").parquet(f"{slot}/committed")
 
 
 def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -113,10 +140,10 @@ def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_
     For each batch the newest version of every transaction is compared with
     the stored one; a newer version removes the old version's contribution
     from its day and adds its own.  Exact repeats change nothing.  The per-day
-    table is small (one row per day), so each batch writes a new version of
-    it, tagged with the batch id, before the sales table is updated; a rerun
-    of a batch that already wrote its version only redoes the (idempotent)
-    sales upsert.
+    table is small (one row per day), so each batch writes it whole into the
+    older of two slots, then marks the slot with its batch id, before the
+    sales table is updated; a rerun of a batch whose slot is already marked
+    only redoes the (idempotent) sales upsert.
     """
     table = KeyedTable(spark, f"{folder}/sales", "transaction_id", "received_at")
 
@@ -124,9 +151,8 @@ def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        version_dir = f"{_daily_versions(folder)}/version={batch_id}"
         fresh = latest_per_key(load_purchases(batch), "transaction_id", "received_at")
-        if not path_exists(spark, version_dir + "/_SUCCESS"):
+        if _slot_batch(spark, _daily_slot(folder, batch_id)) != batch_id:
             touched = fresh.select(F.shiftright("transaction_id", table.block_bits).alias("_block")).distinct()
             old = table.stored(touched)
             new_side = fresh.select("transaction_id", "sold_at", "total_amount", "received_at")
@@ -169,7 +195,7 @@ def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_
                     (F.coalesce("sale_count", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("sale_count"),
                     (F.coalesce("amount", F.lit(0)) + F.coalesce("da", F.lit(0))).cast("decimal(28,2)").alias("amount"),
                 )
-            merged.where(F.col("sale_count") > 0).coalesce(1).write.mode("overwrite").parquet(version_dir)
+            _commit_daily(spark, merged.where(F.col("sale_count") > 0), folder, batch_id)
         table.upsert(fresh, batch_id)
 
     stream = read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)

@@ -38,11 +38,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+_MADE_IN_THIS_RUN: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """Note that this process created ``path``, so it may remove it later."""
+    _MADE_IN_THIS_RUN.add(path)
+    return path
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created during the current batch."""
+    """Delete a folder created earlier in this run; anything else is left alone."""
+    if path not in _MADE_IN_THIS_RUN:
+        return
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+    _MADE_IN_THIS_RUN.discard(path)
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
@@ -125,7 +137,7 @@ class KeyedTable:
             if not path_exists(self.spark, staging + "/_SUCCESS"):
                 touched = fresh.select(BLOCK).distinct()
                 merged = latest_per_key(self.stored(touched).unionByName(fresh), self.key, self.version)
-                self._write_blocks(merged, staging, dynamic=False)
+                self._write_blocks(merged, made_here(staging), dynamic=False)
             self._replace_blocks(self.spark.read.parquet(staging))
             remove_own_folder(self.spark, staging)
         finally:
