@@ -62,7 +62,7 @@ def render_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers = FeedSet(spark, tables_dir).customers()
     rendered = customers.select(
         "customer_id",
-        render_lines(customers, ["customer_id", "customer_first_name", "customer_last_name", "phone_number"]),
+        render_lines(["customer_id", "customer_first_name", "customer_last_name", "phone_number"]),
     )
     sinks.write_text(rendered, "line", output_path(spark, "customer_lines"))
     return rendered

@@ -9,9 +9,6 @@ lost executor never takes a checkpoint or an output with it.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tillroll.output.dir"
@@ -57,13 +54,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the checkpoint folder, for staged writes."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or output_path(spark, "_checkpoints")
-    return f"{base.rstrip('/')}/tillroll-{purpose}-{uuid.uuid4().hex}"
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -28,22 +28,21 @@ def scan_delimited(
     )
 
 
-def scan_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path``, with its file.
 
     ``file_path`` and ``file_block_start`` come from the scan's metadata and
     ``scan_order`` grows with the line's place inside its split, so the three
-    give the file order (see ``operators.positions``).
+    give the file order (see ``operators.positions``).  Spark sizes the splits
+    (``spark.sql.files.maxPartitionBytes``), so large files are read in
+    parallel.
     """
-    df = spark.read.text(path).select(
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("file_block_start"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line"),
     )
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
 
 
 def split_fields(line: Column | str, sep: str = "|") -> Column:
@@ -76,7 +75,7 @@ def parse_delimited_lines(
     return parsed.select(*keep, *cols)
 
 
-def render_lines(df: DataFrame, columns: list[str], sep: str = "|", line_col: str = "line") -> Column:
+def render_lines(columns: list[str], sep: str = "|", line_col: str = "line") -> Column:
     """Join ``columns`` by ``sep`` into one text line; NULL gives an empty field."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
     return F.concat_ws(sep, *parts).alias(line_col)
