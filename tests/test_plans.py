@@ -106,3 +106,20 @@ def test_positions_do_not_depend_on_the_input_split(spark, parts):
     got = {(r[0], r[1]): r[3] for r in spark_rows(with_position(shuffled, ["file_name", "line_no"], "line_index"))}
     assert got == want
     assert sorted(got.values()) == list(range(len(got)))
+
+
+def test_reports_can_read_a_published_sales_table(spark):
+    folder = tables_dir("sf0.01")
+    published = retail.current_purchases(spark, folder)
+    from_feed = sorted(spark_rows(retail.sales_distribution(spark, folder)), key=str)
+    spark.conf.set(FeedSet.SALES_TABLE_CONF, "retail.sales")
+    try:
+        df = retail.purchases_in_month(spark, folder)
+        plan = plan_of(df)
+        assert "PushedFilters: [IsNotNull(sold_at), GreaterThanOrEqual(sold_at" in plan
+        assert "Window" not in plan
+        from_table = sorted(spark_rows(retail.sales_distribution(spark, folder)), key=str)
+    finally:
+        spark.conf.unset(FeedSet.SALES_TABLE_CONF)
+    assert from_table == from_feed
+    assert published.count() == FeedSet(spark, folder).sales().count()

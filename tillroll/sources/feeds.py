@@ -183,8 +183,20 @@ class FeedSet:
     def refunds(self) -> DataFrame:
         return load_refunds(self.raw_refunds())
 
+    SALES_TABLE_CONF = "tillroll.sales.table"
+
     def sales(self) -> DataFrame:
-        """Current sales: one row per transaction, latest version."""
+        """Current sales: one row per transaction, latest version.
+
+        When the session names a published sales table in
+        ``tillroll.sales.table`` (written by ``current_purchases`` or kept by
+        the ingest stream), that typed table is read, so reports neither
+        re-parse nor re-shuffle the whole feed and their filters reach its
+        scan.  Otherwise the table is derived from the feed.
+        """
+        table = self.spark.conf.get(self.SALES_TABLE_CONF, None)
+        if table:
+            return self.spark.table(table).select(*schemas.SALES.names)
         return current_versions(self.raw_purchases())
 
     def unique_refunds(self) -> DataFrame:
