@@ -123,3 +123,16 @@ def test_reports_can_read_a_published_sales_table(spark):
         spark.conf.unset(FeedSet.SALES_TABLE_CONF)
     assert from_table == from_feed
     assert published.count() == FeedSet(spark, folder).sales().count()
+
+
+def test_zip_rows_pairs_equal_inputs_and_rejects_unequal_ones(spark):
+    from tillroll.operators.positions import zip_rows
+
+    # made-up ordered inputs
+    left = spark.createDataFrame([(i, f"a{i}") for i in range(50)], "k int, a string")
+    right = spark.createDataFrame([(i, f"b{49 - i}") for i in range(50)], "j int, b string")
+    rows = spark_rows(zip_rows(left, ["k"], right, [F.col("j").desc()]))
+    assert sorted(rows) == [(i, i, f"a{i}", 49 - i, f"b{i}") for i in range(50)]
+    shorter = right.where("j < 49")
+    with pytest.raises(Exception, match="differ in length"):
+        zip_rows(left, ["k"], shorter, ["j"]).collect()

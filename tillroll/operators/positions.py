@@ -80,8 +80,6 @@ def zip_rows(
     paired = a.withColumn("_left_present", F.lit(True)).join(
         b.withColumn("_right_present", F.lit(True)), on=position_col, how="full"
     )
-    checked = paired.withColumn(
-        "_check",
-        F.when(unmatched, F.raise_error(F.lit("zip_rows: the inputs differ in length"))),
-    )
-    return checked.select(position_col, *a_cols, *b_cols, "_check").drop("_check")
+    # a filter is never pruned, so every row passes the check when computed
+    length_check = F.when(unmatched, F.raise_error(F.lit("zip_rows: the inputs differ in length"))).isNull()
+    return paired.where(length_check).select(position_col, *a_cols, *b_cols)
