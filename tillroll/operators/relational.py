@@ -1,9 +1,10 @@
 """Relational building blocks shared by the reports.
 
-The operators follow three rules that keep them fast on skewed data:
-aggregate before joining on a hot key, write "no match" as a ``left_anti``
-join (Catalyst keeps ``left join ... IS NULL`` as an outer join), and rank
-the small table of distinct values rather than every row.
+The operators follow four rules that keep them fast on skewed data:
+aggregate before joining on a hot key; when every row needs its dimension
+row, split the hot keys out and broadcast only their rows; write "no match"
+as a ``left_anti`` join (Catalyst keeps ``left join ... IS NULL`` as an outer
+join); and rank the small table of distinct values rather than every row.
 """
 
 from __future__ import annotations
