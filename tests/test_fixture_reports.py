@@ -160,3 +160,19 @@ def test_consecutive_pairs_across_minute_slices(spark):
     df = spark.createDataFrame(rows, "transaction_id bigint, customer_id bigint, product_id bigint, t string")
     sales = df.select("transaction_id", "customer_id", "product_id", F.col("t").cast("timestamp_ntz").alias("sold_at"))
     assert spark_rows(reports.consecutive_repeat_customers(sales)) == [(2,)]
+
+
+def test_published_reports_from_text_feeds(spark, shop, scratch):
+    from tillroll.jobs.pipelines import publish_retail_reports
+
+    out = os.path.join(scratch, "fixture-reports")
+    args = (spark, shop["products"], shop["customers"], shop["sales"], shop["refunds"], "fixture_shop", out)
+    counts = dict(spark_rows(publish_retail_reports(*args, year=2013, month=5, rank=2, top=3)))
+    assert counts == {
+        "sales_distribution": 5,
+        "top_customers": 3,
+        "second_ranked_customers": 2,
+        "unsold_products": 1,
+        "yearly_sales": 2,
+    }
+    assert dict(spark_rows(publish_retail_reports(*args, year=2013, month=5, rank=2, top=3))) == counts

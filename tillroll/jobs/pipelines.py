@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.jobs.retail import MONTH, RANK, TOP, YEAR
 from tillroll.plans import reports
-from tillroll.session import database, ensure_database, output_path
+from tillroll.session import database, ensure_database, output_path, output_root
 from tillroll.sources import sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, FeedSet
 
@@ -47,37 +47,46 @@ def publish_purchases_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(name)
 
 
-def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the four feeds, publish the reports and count what each output holds.
-
-    The current sales table is written once and every report reads it, so the
-    feed is parsed and de-duplicated a single time.  The distribution is one
-    CSV file with a header; the other reports are catalog tables.  A rerun
-    replaces every output.
+def publish_retail_reports(
+    spark: SparkSession,
+    products: DataFrame,
+    customers: DataFrame,
+    sales: DataFrame,
+    refunds: DataFrame,
+    database_name: str,
+    out_root: str,
+    year: int = YEAR,
+    month: int = MONTH,
+    rank: int = RANK,
+    top: int = TOP,
+) -> DataFrame:
+    """Publish the retail reports and count the rows each output holds.
+
+    ``sales`` is written once as the ``sales`` table and every report reads
+    that table, so the sales are computed a single time.  The distribution is
+    one CSV file with a header under ``out_root``; the other reports are
+    catalog tables in ``database_name`` (created if missing).  A rerun
+    replaces every output.  Returns ``(report, row_count)`` read back from
+    the outputs.
     """
-    feeds = FeedSet(spark, tables_dir)
-    db = ensure_database(spark, database(spark))
-
-    def table(name: str) -> str:
-        return f"{db}.{name}"
+    db = ensure_database(spark, database_name)
 
     def publish(df: DataFrame, name: str) -> DataFrame:
-        sinks.publish_table(df, table(name), output_path(spark, "tables", name))
-        return spark.table(table(name))
+        sinks.publish_table(df, f"{db}.{name}", f"{out_root.rstrip('/')}/tables/{name}")
+        return spark.table(f"{db}.{name}")
 
-    sales = publish(feeds.sales(), "sales")
-    products, customers, refunds = feeds.products(), feeds.customers(), feeds.refunds()
-
-    csv_path = output_path(spark, "sales_distribution")
-    sinks.write_csv(reports.sales_distribution(sales, products), csv_path, single_file=True)
+    stored_sales = publish(sales, "sales")
+    csv_path = f"{out_root.rstrip('/')}/sales_distribution"
+    sinks.write_csv(reports.sales_distribution(stored_sales, products), csv_path, single_file=True)
     outputs = {
         "sales_distribution": sinks.read_csv(spark, csv_path, DISTRIBUTION_SCHEMA),
-        "top_customers": publish(reports.top_customers_by_name(sales, customers, TOP), "top_customers"),
+        "top_customers": publish(reports.top_customers_by_name(stored_sales, customers, top), "top_customers"),
         "second_ranked_customers": publish(
-            reports.nth_ranked_customers(sales, refunds, customers, RANK, YEAR, MONTH), "second_ranked_customers"
+            reports.nth_ranked_customers(stored_sales, refunds, customers, rank, year, month),
+            "second_ranked_customers",
         ),
-        "unsold_products": publish(reports.unsold_products(products, sales), "unsold_products"),
-        "yearly_sales": publish(reports.yearly_sales_count(sales), "yearly_sales"),
+        "unsold_products": publish(reports.unsold_products(products, stored_sales), "unsold_products"),
+        "yearly_sales": publish(reports.yearly_sales_count(stored_sales), "yearly_sales"),
     }
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
@@ -86,6 +95,20 @@ def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the four retail feeds and publish the reports for May 2013, rank 2, top 100."""
+    feeds = FeedSet(spark, tables_dir)
+    return publish_retail_reports(
+        spark,
+        feeds.products(),
+        feeds.customers(),
+        feeds.sales(),
+        feeds.refunds(),
+        database(spark),
+        output_root(spark),
+    )
+
+
 # ---- SQL statements, for DuckDB over the stored feeds ----------------------------
 
 PUBLISH_PURCHASES_BY_MONTH_SQL = f"""
