@@ -83,3 +83,19 @@ def test_published_table_is_partitioned_and_replaced(spark, scratch):
     sinks.publish_table(df, name, path, ["sale_year"])
     assert spark.table(name).count() == df.count()
     assert any(d.startswith("sale_year=") for d in os.listdir(path))
+
+
+def test_feeds_stored_as_orc_give_the_same_reports(spark, scratch):
+    from tillroll.plans import reports
+
+    parquet = FeedSet(spark, tables_dir("odd"))
+    folder = os.path.join(scratch, f"orc-feeds-{uuid.uuid4().hex}")
+    for name in (FeedSet.PRODUCTS, FeedSet.CUSTOMERS, FeedSet.PURCHASES, FeedSet.REFUNDS):
+        spark.read.parquet(parquet.path(name)).write.orc(os.path.join(folder, f"{name}.orc"))
+    orc = FeedSet(spark, folder, fmt="orc")
+    a = reports.sales_distribution(parquet.sales(), parquet.products())
+    b = reports.sales_distribution(orc.sales(), orc.products())
+    assert sorted(spark_rows(a), key=str) == sorted(spark_rows(b), key=str)
+    a = reports.nth_ranked_customers(parquet.sales(), parquet.refunds(), parquet.customers(), 1, 2013, 5)
+    b = reports.nth_ranked_customers(orc.sales(), orc.refunds(), orc.customers(), 1, 2013, 5)
+    assert sorted(spark_rows(a), key=str) == sorted(spark_rows(b), key=str)

@@ -57,5 +57,8 @@ def min_label_components(
         held = updated if updated.storageLevel.useMemory or updated.storageLevel.useDisk else None
         labels = updated.select("rec", "label")
         if moved == 0:
-            return labels.select(F.col("rec").alias(record_col), F.col("label"))
+            settled = reliable_checkpoint(labels)
+            if held is not None:
+                held.unpersist()
+            return settled.select(F.col("rec").alias(record_col), F.col("label"))
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
