@@ -94,3 +94,16 @@ def test_quarantine_holds_the_rows_that_break_the_schema(spark):
     total = spark.read.parquet(f"{folder}/customer_base_raw.parquet").count()
     assert kept + held.count() == total
     assert held.where("size(violations) = 0").count() == 0
+
+
+def test_validation_tables_split_the_feed_and_rerun(spark):
+    folder = tables_dir("odd")
+    first = quality.validate_purchases(spark, folder).count()
+    second = quality.validate_purchases(spark, folder).count()
+    total = spark.read.parquet(f"{folder}/purchases.parquet").count()
+    assert first == second == total
+    clean = spark.table("retail.purchases_clean")
+    held = spark.table("retail.purchases_quarantine")
+    assert clean.count() + held.count() == total
+    assert clean.where("reason IS NOT NULL").count() == 0
+    assert held.where("reason IS NULL").count() == 0
