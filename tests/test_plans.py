@@ -136,3 +136,18 @@ def test_zip_rows_pairs_equal_inputs_and_rejects_unequal_ones(spark):
     shorter = right.where("j < 49")
     with pytest.raises(Exception, match="differ in length"):
         zip_rows(left, ["k"], shorter, ["j"]).collect()
+
+
+def test_sales_table_jobs_rebuild_from_the_feed_even_when_reading_the_table(spark):
+    from tillroll.jobs import pipelines
+
+    folder = tables_dir("odd")
+    retail.current_purchases(spark, folder)
+    spark.conf.set(FeedSet.SALES_TABLE_CONF, "retail.sales")
+    try:
+        again = retail.current_purchases(spark, folder).count()
+        counts = dict(spark_rows(pipelines.retail_reports_run(spark, folder)))
+    finally:
+        spark.conf.unset(FeedSet.SALES_TABLE_CONF)
+    assert again == FeedSet(spark, folder).sales().count()
+    assert counts["yearly_sales"] == retail.yearly_sales_count(spark, folder).count()

@@ -102,7 +102,7 @@ def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         feeds.products(),
         feeds.customers(),
-        feeds.sales(),
+        feeds.sales_from_feed(),
         feeds.refunds(),
         database(spark),
         output_root(spark),

@@ -50,7 +50,7 @@ def load_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales table: latest version per transaction, written and read back."""
-    sales = FeedSet(spark, tables_dir).sales()
+    sales = FeedSet(spark, tables_dir).sales_from_feed()
     return _published(spark, sales, "sales")
 
 

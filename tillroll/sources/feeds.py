@@ -197,6 +197,14 @@ class FeedSet:
         table = self.spark.conf.get(self.SALES_TABLE_CONF, None)
         if table:
             return self.spark.table(table).select(*schemas.SALES.names)
+        return self.sales_from_feed()
+
+    def sales_from_feed(self) -> DataFrame:
+        """Current sales derived from the purchase feed, whatever the session names.
+
+        Jobs that write the sales table use this, so they never read the
+        table they replace.
+        """
         return current_versions(self.raw_purchases())
 
     def unique_refunds(self) -> DataFrame:
