@@ -122,3 +122,18 @@ def test_upsert_reads_only_touched_blocks(spark, work):
     plan = table.stored(touched)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*_block#\d+ IN \(", plan), plan
     assert table.read().count() == purchases.select("transaction_id").distinct().count()
+
+
+def test_ingested_table_serves_the_reports(spark, duck_sf001):
+    from tillroll.jobs import retail
+    from tillroll.plans import reports as report_sql
+    from tillroll.sources.feeds import FeedSet
+
+    folder = tables_dir("sf0.01")
+    stream_jobs.stream_ingest_purchases(spark, folder)
+    spark.conf.set(FeedSet.SALES_TABLE_CONF, "retail.sales_stream")
+    try:
+        result = retail.sales_distribution(spark, folder)
+        assert_same_rows(result, duck_sf001, report_sql.SALES_DISTRIBUTION_SQL)
+    finally:
+        spark.conf.unset(FeedSet.SALES_TABLE_CONF)

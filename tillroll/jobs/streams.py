@@ -6,14 +6,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import database, ensure_database
 from tillroll.sources.feeds import CURRENT_PURCHASES_SQL, FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 from tillroll.streaming import feeds as streams
 
 
 def stream_ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the purchase feed into the sales table and name it ``<db>.sales_stream``.
+
+    The named table can serve as ``tillroll.sales.table`` for the reports.
+    """
     source = FeedSet(spark, tables_dir).path(FeedSet.PURCHASES)
     folder = streams.job_folder(spark, "ingest_purchases", source)
-    return streams.ingest_purchases(spark, source, folder)
+    result = streams.ingest_purchases(spark, source, folder)
+    name = f"{ensure_database(spark, database(spark))}.sales_stream"
+    streams.sales_table(spark, folder).register(name)
+    return result
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

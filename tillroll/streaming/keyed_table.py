@@ -102,6 +102,13 @@ class KeyedTable:
         """The stored rows, without the block column."""
         return self.spark.read.parquet(self.path).drop(BLOCK)
 
+    def register(self, name: str) -> str:
+        """Name the table in the catalog (external, over its block folders)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path=self.path, source="parquet")
+        self.spark.catalog.recoverPartitions(name)
+        return name
+
     def stored(self, touched_blocks: DataFrame) -> DataFrame:
         """Stored rows of the given blocks.
 
