@@ -13,6 +13,7 @@ CASES = [
     (analytics.refund_delay_by_type, analytics.REFUND_DELAY_BY_TYPE_SQL),
     (analytics.discounted_sales_by_product, analytics.DISCOUNTED_SALES_BY_PRODUCT_SQL),
     (quality.export_customer_drift, quality.EXPORT_CUSTOMER_DRIFT_SQL),
+    (quality.customer_base_coverage, quality.CUSTOMER_BASE_COVERAGE_SQL),
 ]
 
 

@@ -94,3 +94,30 @@ WHERE e.customer_first_name IS DISTINCT FROM c.customer_first_name
    OR e.customer_last_name IS DISTINCT FROM c.customer_last_name
    OR e.phone_number IS DISTINCT FROM c.phone_number
 """
+
+
+def customer_base_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage checks of the customer-base extract against the customer list."""
+    feeds = FeedSet(spark, tables_dir)
+    return quality.customer_base_coverage(feeds.customer_base(), feeds.raw_customers())
+
+
+CUSTOMER_BASE_COVERAGE_SQL = """
+WITH rows_ AS (
+  SELECT trim(_col0) AS text_id, TRY_CAST(trim(_col0) AS BIGINT) AS customer_id, lower(trim(_col2)) AS segment
+  FROM customer_base_raw),
+ids AS (SELECT DISTINCT text_id, customer_id FROM rows_),
+known AS (SELECT DISTINCT customer_id FROM shop_customers)
+SELECT 'customer_without_profile' AS "check", count(*)::BIGINT AS row_count FROM known k
+WHERE NOT EXISTS (SELECT 1 FROM ids i WHERE i.customer_id = k.customer_id)
+UNION ALL
+SELECT 'profile_without_customer', count(*)::BIGINT FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.customer_id = i.customer_id)
+UNION ALL
+SELECT 'customer_with_many_segments', count(*)::BIGINT FROM (
+  SELECT customer_id FROM rows_ WHERE customer_id IS NOT NULL AND segment IS NOT NULL
+  GROUP BY customer_id HAVING count(DISTINCT segment) > 1)
+UNION ALL
+SELECT 'repeated_profile_rows', coalesce(sum(n - 1), 0)::BIGINT FROM (
+  SELECT count(*) AS n FROM customer_base_raw GROUP BY _col0, _col1, _col2, _col3, _col4)
+"""

@@ -92,3 +92,45 @@ def export_customer_drift(parsed_export: DataFrame, customers: DataFrame) -> Dat
     ]
     flagged = joined.select("file_name", "line_no", "customer_id", *flags)
     return flagged.where(F.col("first_name_differs") | F.col("last_name_differs") | F.col("phone_differs"))
+
+
+def customer_base_coverage(customer_base: DataFrame, customers: DataFrame) -> DataFrame:
+    """How well the customer-base extract covers the customer list: one count per check.
+
+    - ``customer_without_profile``: customers no extract row names (ids compared
+      after trimming blanks from the extract's text id);
+    - ``profile_without_customer``: distinct extract ids that name no customer,
+      non-numeric ids included;
+    - ``customer_with_many_segments``: customers whose rows give more than one
+      segment (trimmed, lower-cased, NULL ignored);
+    - ``repeated_profile_rows``: extract rows that exactly repeat an earlier row.
+
+    Every check is an aggregate or an anti join over one row per id.
+    """
+    rows = customer_base.select(
+        F.trim("_col0").alias("_text_id"),
+        F.trim("_col0").try_cast("bigint").alias("customer_id"),
+        F.lower(F.trim("_col2")).alias("_segment"),
+    )
+    profile_ids = rows.select("_text_id", "customer_id").distinct()
+    known = customers.select("customer_id").distinct()
+    without_profile = known.join(profile_ids.where(F.col("customer_id").isNotNull()), "customer_id", "left_anti")
+    unknown = profile_ids.join(known, "customer_id", "left_anti")
+    segments = (
+        rows.where(F.col("customer_id").isNotNull() & F.col("_segment").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count_distinct("_segment").alias("_segments"))
+        .where(F.col("_segments") > 1)
+    )
+    repeats = customer_base.groupBy(*customer_base.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+
+    def check(name: str, df: DataFrame, value=None) -> DataFrame:
+        counted = df.agg((F.count(F.lit(1)) if value is None else F.coalesce(F.sum(value), F.lit(0))).alias("row_count"))
+        return counted.select(F.lit(name).alias("check"), F.col("row_count").cast("bigint"))
+
+    return (
+        check("customer_without_profile", without_profile)
+        .unionByName(check("profile_without_customer", unknown))
+        .unionByName(check("customer_with_many_segments", segments))
+        .unionByName(check("repeated_profile_rows", repeats, F.col("_extra")))
+    )
