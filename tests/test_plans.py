@@ -151,3 +151,22 @@ def test_sales_table_jobs_rebuild_from_the_feed_even_when_reading_the_table(spar
         spark.conf.unset(FeedSet.SALES_TABLE_CONF)
     assert again == FeedSet(spark, folder).sales().count()
     assert counts["yearly_sales"] == retail.yearly_sales_count(spark, folder).count()
+
+
+@pytest.mark.parametrize("max_rank", [None, 1, 3])
+def test_dense_rank_over_distinct_values_matches_a_plain_window(spark, max_rank):
+    import random
+
+    from pyspark.sql import Window
+
+    from tillroll.operators.relational import dense_rank_desc
+
+    # made-up counts with many ties, a NULL value and a NULL group
+    rng = random.Random(max_rank or 0)
+    rows = [(rng.choice(["a", "b", "c", None]), i, rng.choice([1, 2, 2, 3, 5, 5, None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "grp string, id int, n int")
+    plain = df.withColumn("rnk", F.dense_rank().over(Window.partitionBy("grp").orderBy(F.col("n").desc())))
+    if max_rank is not None:
+        plain = plain.where(F.col("rnk") <= max_rank)
+    got = sorted(spark_rows(dense_rank_desc(df, ["grp"], "n", max_rank=max_rank)), key=str)
+    assert got == sorted(spark_rows(plain), key=str)
