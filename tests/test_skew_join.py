@@ -56,3 +56,14 @@ def test_feed_hot_keys_are_bounded(spark):
     top = feeds.hot_keys("customer_id", max_keys=2, min_rows=1)
     assert len(top) == 2
     assert feeds.hot_keys("product_id", max_keys=2, min_rows=10**9) == []
+
+
+@pytest.mark.parametrize("hot", [["clearance"], ["clearance", None, "gift"]])
+def test_full_outer_with_hot_keys_matches_sql(spark, duck_odd, hot):
+    from tests.compare import assert_same_rows
+    from tillroll.jobs.keyed import TAG_NOTES_FULL_OUTER_SQL
+    from tillroll.operators.keyed import full_outer_by_key
+
+    feeds = FeedSet(spark, tables_dir("odd"))
+    joined = full_outer_by_key(feeds.tag_tallies(), feeds.tag_notes(), "tag", hot=hot).select("tag", "tally", "note")
+    assert_same_rows(joined, duck_odd, TAG_NOTES_FULL_OUTER_SQL)

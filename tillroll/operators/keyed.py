@@ -55,7 +55,7 @@ def lookup_key(df: DataFrame, key: str, value: str, wanted: str) -> DataFrame:
     return df.where(F.col(key) == F.lit(wanted)).select(value)
 
 
-def full_outer_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def full_outer_by_key(left: DataFrame, right: DataFrame, key: str, hot: list | None = None) -> DataFrame:
     """Full outer join on ``key`` with one merged key column.
 
     Written as a left outer join plus the right rows whose key the left side
@@ -63,7 +63,7 @@ def full_outer_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     rows (a full outer join could neither broadcast nor be split), and the
     anti join only ships the distinct left keys.  NULL keys never match.
     """
-    matched = skew_aware_join(left, right, key, "left")
+    matched = skew_aware_join(left, right, key, "left", hot=hot)
     r = right.withColumnRenamed(key, "_rkey")
     left_keys = left.select(F.col(key).alias("_lkey")).where(F.col("_lkey").isNotNull()).distinct()
     unmatched = r.join(left_keys, r["_rkey"] == left_keys["_lkey"], "left_anti").withColumnRenamed("_rkey", key)
