@@ -9,6 +9,8 @@ lost executor never takes a checkpoint or an output with it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tillroll.output.dir"
@@ -38,7 +40,12 @@ def ensure_database(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
+
+    A session without one gets a folder under the output root.  On a cluster that
+    root must name a shared store: a folder on one machine is refused, because
+    other machines could not read the checkpoints.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -46,11 +53,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = output_path(spark, "_checkpoints")
+        local = configured.startswith("file:") or ("://" not in configured and _default_store(spark) == "file")
+        if local and not sc.master.startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder: {configured} is local to one machine")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def _default_store(spark: SparkSession) -> str:
+    """Scheme of the file system that paths without one refer to."""
+    name = spark.conf.get("spark.hadoop.fs.defaultFS", None) or spark.conf.get("fs.defaultFS", None) or "file:///"
+    return name.partition(":")[0]
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared checkpoint folder, and read from there.
+
+    Later steps then repeat none of its work, survive lost executors, read only the
+    columns they need and know its size when a join is planned.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
