@@ -4,16 +4,17 @@ A document is the set of its word shingles.  Two documents are linked when their
 share at least ``min_percent`` of their union; a component is everything that links reach.
 
 1. Texts with equal sets form one class, so exact copies cost one row each.
-2. 160 minima per class give 32 band keys and a 1024-bit odd sketch: a bitmap in which each
-   minimum flips one bit.  The bits in which two sketches differ tell how many minima differ,
-   most precisely where the sets are nearly equal.
+2. 160 MinHash minima per text give 32 band keys.  Classes that share a key with another get an odd
+   sketch: the hash range is cut into 4096 bins, and the smallest hash of each bin flips one bit of a
+   bitmap.  The bits in which two sketches differ tell how many of these samples differ, most
+   precisely where the sets are nearly equal.
 3. Inside each bucket of equal band keys, numpy compares sketches and names, for each class,
    its closest partner.  Nearly all members of a large group of near copies join one component
    this way.  A second round names every partner in another component, so no link between
    components stays untested.
 4. Named pairs are confirmed on the full shingle sets.
 
-Sketches pass a pair on from five standard deviations below the threshold.  A pair at exactly 80 %
+A pair is passed on if its sketches differ by up to five standard deviations more than at the threshold.  A pair at exactly 80 %
 shares no band with a probability of 3 in a million.
 
 Texts without words have an empty set and are linked with nothing; a null text counts as empty.
@@ -38,11 +39,11 @@ from tillroll.session import stored
 
 BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
+BINS_LOG2 = 12
 BLOCK_ROWS = 4096  # members of a bucket that are compared in one piece
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-_PLACES = mix(np.arange(1000, 1000 + SAMPLES, dtype=np.uint64))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -68,26 +69,25 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def odd_sketches(minima: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of rows of minima, as bytes."""
-    bits = (mix(minima ^ _PLACES) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    bits += np.arange(len(minima), dtype=np.int64)[:, None] * SKETCH_BITS
-    flips = np.bincount(bits.ravel(), minlength=len(minima) * SKETCH_BITS) & 1
-    return np.packbits(flips.astype(np.uint8).reshape(len(minima), SKETCH_BITS), axis=1)
+def odd_sketch(shingles: np.ndarray) -> bytes:
+    """Parity bitmap of the smallest hash in each bin; the hashes are sorted, so it comes first there."""
+    bins = shingles >> np.uint64(64 - BINS_LOG2)
+    samples = shingles[np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))]
+    flips = np.bincount((mix(samples) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
-def estimated_similarity(differing_bits: np.ndarray) -> np.ndarray:
-    """Similarity of two sets whose odd sketches differ in so many bits."""
-    share = np.minimum(2 * np.asarray(differing_bits, dtype=float) / SKETCH_BITS, 1 - 1e-9)
-    return 1 - np.log1p(-share) / math.log1p(-2 / SKETCH_BITS) / (2 * SAMPLES)
-
-
-def most_differing_bits(min_percent: int) -> int:
-    """Bits in which the sketches of a linked pair differ at most, five standard deviations allowed for."""
-    least = min_percent / 100
-    deviation = math.sqrt(least * (1 - least) / SAMPLES)
-    differing = np.arange(SKETCH_BITS // 2)
-    return int(differing[estimated_similarity(differing) >= least - 5 * deviation].max())
+def most_differing_bits(left: np.ndarray, right: np.ndarray, min_percent: int) -> np.ndarray:
+    """Bits in which the sketches of linked sets of these sizes differ at most, chance allowed for."""
+    least, bins = min_percent / 100, 1 << BINS_LOG2
+    filled = lambda n: bins * -np.expm1(n * math.log1p(-1 / bins))
+    union = (left + right) / (1 + least)
+    used = filled(union)
+    differing = filled(left) + filled(right) - 2 * least * used
+    differing += 5 * 2 * np.sqrt(least * (1 - least) * used * (1 - used / np.maximum(union, 1)))
+    load = differing / SKETCH_BITS
+    spread = SKETCH_BITS * (-np.expm1(-4 * load) / 4 - load * np.exp(-4 * load))
+    return 1 + SKETCH_BITS / 2 * -np.expm1(-2 * load) + 5 * np.sqrt(spread)
 
 
 def _signatures(size: int):
@@ -105,9 +105,8 @@ def _signatures(size: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_class_id(s) for s in sets], pa.binary()),
                         pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                        pa.array([row.tobytes() for row in odd_sketches(minima)], pa.binary()),
                     ],
-                    names=["id", "n_shingles", "class", "bands", "sketch"],
+                    names=["id", "n_shingles", "class", "bands"],
                 )
 
     return run
@@ -117,13 +116,15 @@ def _full_sets(size: int):
     def run(batches):
         for whole in batches:
             for batch in _slices(whole):
-                sets = list(shingle_sets(batch.column(0), size))
+                sets = [s for s in shingle_sets(batch.column(0), size) if len(s)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([_class_id(s) for s in sets], pa.binary()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([odd_sketch(s) for s in sets], pa.binary()),
+                        pa.array([len(s) for s in sets], pa.int64()),
                     ],
-                    names=["class", "shingles"],
+                    names=["class", "shingles", "sketch", "size"],
                 )
 
     return run
@@ -149,7 +150,7 @@ def _groups(batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _partners(closest_only: bool, most_bits: int):
+def _partners(closest_only: bool, min_percent: int):
     """Pairs each member with its closest partner of another label, or with all such partners in reach."""
 
     def run(batches):
@@ -161,19 +162,21 @@ def _partners(closest_only: bool, most_bits: int):
                 continue
             classes = group.column(2).to_pylist()
             sketches = np.frombuffer(b"".join(group.column(4).to_pylist()), dtype=np.uint64).reshape(len(classes), -1)
+            sizes = group.column(5).to_numpy().astype(float)
             step = max(1, (1 << 20) // len(classes))
             for at in range(0, len(classes), step):
                 some = slice(at, at + step)
                 differ = np.zeros((len(labels[some]), len(classes)), dtype=np.int64)
                 for word in range(sketches.shape[1]):
                     differ += np.bitwise_count(sketches[some, word, None] ^ sketches[None, :, word])
-                differ[labels[some, None] == labels[None, :]] = SKETCH_BITS
+                over = differ - most_differing_bits(sizes[some, None], sizes[None, :], min_percent)
+                over[labels[some, None] == labels[None, :]] = SKETCH_BITS
                 if closest_only:
-                    cols = differ.argmin(axis=1)
-                    rows = np.flatnonzero(differ[np.arange(len(cols)), cols] <= most_bits)
+                    cols = over.argmin(axis=1)
+                    rows = np.flatnonzero(over[np.arange(len(cols)), cols] <= 0)
                     cols = cols[rows]
                 else:
-                    rows, cols = np.nonzero(differ <= most_bits)
+                    rows, cols = np.nonzero(over <= 0)
                 pairs = {(min(classes[i + at], classes[j]), max(classes[i + at], classes[j])) for i, j in zip(rows, cols)}
                 left += [a for a, _ in pairs]
                 right += [b for _, b in pairs]
@@ -213,7 +216,7 @@ def _placed(members: DataFrame, across: bool) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.when(F.col("label") != F.col("main"), every).otherwise(own) if across else own
-    spread = members.join(buckets, "bucket").select("bucket", F.explode(block).alias("block"), "class", "label", "sketch")
+    spread = members.join(buckets, "bucket").select("bucket", F.explode(block).alias("block"), "class", "label", "sketch", "size")
     return spread.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
 
 
@@ -225,7 +228,7 @@ def near_duplicates(
     kind = texts.schema["id"].dataType.simpleString()
     signed = stored(
         texts.mapInArrow(
-            _signatures(shingle_words), f"id {kind}, n_shingles long, class binary, bands array<long>, sketch binary"
+            _signatures(shingle_words), f"id {kind}, n_shingles long, class binary, bands array<long>"
         )
     )
     full = signed.where("n_shingles > 0")
@@ -234,26 +237,22 @@ def near_duplicates(
     keys = full.select("class", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     in_buckets = stored(keys.join(shared.select("bucket"), "bucket").distinct())
-    sketches = full.join(in_buckets.select("class").distinct(), "class", "left_semi")
-    sketches = stored(sketches.dropDuplicates(["class"]).select("class", "sketch"))
-    wanted = classes.join(sketches, "class", "left_semi")
-    chosen = texts.join(wanted.select("first_id").distinct(), F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+    wanted = classes.join(in_buckets.select("class").distinct(), "class", "left_semi").select("first_id").distinct()
     sets = stored(
-        chosen.select("text")
-        .mapInArrow(_full_sets(shingle_words), "class binary, shingles binary")
-        .join(sketches.select("class"), "class", "left_semi")
+        texts.join(wanted, F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+        .select("text")
+        .mapInArrow(_full_sets(shingle_words), "class binary, shingles binary, sketch binary, size long")
     )
-
+    sketches = sets.select("class", "sketch", "size").dropDuplicates(["class"])
     labels = sketches.select("class", F.col("class").alias("label"))
     links = None
-    most_bits = most_differing_bits(min_percent)
     for last in (False, True):
         members = in_buckets.join(sketches, "class").join(labels, "class")
-        pairs = _placed(members, across=last).mapInArrow(_partners(not last, most_bits), "a binary, b binary")
+        pairs = _placed(members, across=last).mapInArrow(_partners(not last, min_percent), "a binary, b binary")
         found = (
             pairs.distinct()
-            .join(sets.toDF("a", "set_a"), "a")
-            .join(sets.toDF("b", "set_b"), "b")
+            .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b")
             .mapInArrow(_linked(min_percent), "a binary, b binary")
         )
