@@ -15,8 +15,10 @@ _PIECE = 1 << 19  # bytes hashed at a time: the working arrays then stay in the
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Every ASCII character but letters and digits parts words too.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -38,8 +40,9 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = _powers(_BASE, _PIECE)
 _INVERSES = _powers(_INVERSE, _PIECE)
 _letters = np.arange(256)
+EXACT = mix((_letters + 1).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 _letters[65:91] += 32
-_CODES = mix((_letters + 1).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+ANY_CASE = EXACT[_letters]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,9 +55,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word in ``data``, and the index of each text's first word."""
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
@@ -66,35 +69,40 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _long_word(data: np.ndarray) -> int:
+def _long_word(data: np.ndarray, codes: np.ndarray) -> int:
     total = 0
     for at in range(0, len(data), _PIECE):
         piece = data[at : at + _PIECE]
-        part = int(np.sum(_CODES[piece] * _POWERS[: len(piece)], dtype=np.uint64))
+        part = int(np.sum(codes[piece] * _POWERS[: len(piece)], dtype=np.uint64))
         total = (total + part * pow(_BASE, at, 1 << 64)) % (1 << 64)
     return total
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts in order, and the index of each text's first word."""
-    data, offsets = text_bytes(texts)
-    starts, ends, firsts = word_spans(data, offsets)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = ANY_CASE) -> np.ndarray:
+    """One hash per span, from its bytes alone; ``codes`` gives equal numbers to bytes that count as equal."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
         base = starts[at]
         stop = int(np.searchsorted(ends, base + _PIECE, side="right"))
         if stop <= at:
-            out[at] = _long_word(data[base : ends[at]])
+            out[at] = _long_word(data[base : ends[at]], codes)
             at += 1
             continue
         piece = data[base : ends[stop - 1]]
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(_CODES[piece] * _POWERS[: len(piece)], out=sums[1:])
+        np.cumsum(codes[piece] * _POWERS[: len(piece)], out=sums[1:])
         left, right = starts[at:stop] - base, ends[at:stop] - base
         out[at:stop] = (sums[right] - sums[left]) * _INVERSES[left]
         at = stop
-    return mix(out), firsts
+    return mix(out)
+
+
+def word_hashes(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts in order, and the index of each text's first word."""
+    data, offsets = text_bytes(texts)
+    starts, ends, firsts = word_spans(data, offsets, gaps)
+    return span_hashes(data, starts, ends), firsts
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
