@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import EXACT, span_hashes, text_bytes, word_spans
+from tillroll.llm.words import EXACT, pieces, span_hashes, text_bytes, word_spans
 
 LONG_WORD = 64
 
@@ -125,8 +125,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[bytes], id_col: str = "doc_id
 
     def run(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 2048):
-                batch = whole.slice(at, 2048)
+            for batch in pieces(whole, 1):
                 data, offsets = text_bytes(batch.column(1))
                 starts, ends, firsts = word_spans(data, offsets)
                 _, one, word = np.unique(span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)

@@ -18,6 +18,8 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared_files import file_system, new_folder, write_file
+from tillroll.llm.words import EXACT, pieces, span_hashes, text_bytes, word_spans
 from tillroll.session import stored
 
 MAGIC = b"TOKN"
 END_ID = 1
 FILE_TOKENS = 16_000_000
-MOST_KEPT_WORDS = 1_000_000
+MOST_KEPT_WORDS = 2_000_000
 READ_TASKS = 10_000
 
 #: Lengths of the four ranks that a control byte describes.
@@ -104,40 +107,55 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places: dict[int, int] = {}
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
-        known, need = len(self.places), self.used + len(flat)
-        while need > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while known + len(words) > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-        self.ids[self.used : need] = flat
-        self.starts[known : known + len(words)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[known : known + len(words)] = lengths
-        self.places.update(zip(words, range(known, known + len(words))))
-        self.used = need
-
-    def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()  # splits at ASCII white space only
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Encode new words, some thousands in one text: offsets tell which ids belong to which word."""
+        for at in range(0, len(words), 5000):
+            some = words[at : at + 5000]
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
+            owner = np.searchsorted(begins, [start for start, _ in encoded.offsets], side="right") - 1
+            lengths = np.bincount(owner, minlength=len(some))
+            known, need = len(self.places), self.used + len(encoded.ids)
+            while need > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            while known + len(some) > len(self.starts):
+                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+                self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
+            self.ids[self.used : need] = encoded.ids
+            self.starts[known : known + len(some)] = self.used + np.cumsum(lengths) - lengths
+            self.lengths[known : known + len(some)] = lengths
+            self.places.update(zip(hashes[at : at + 5000], range(known, known + len(some))))
+            self.used = need
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each text closed by ``end_id``, and the number of ids of each."""
         if len(self.places) > MOST_KEPT_WORDS:
             self.forget()
-        places = list(map(self.places.get, words))
-        if None in places:
-            self._learn(list({w: None for w, place in zip(words, places) if place is None}))
-            places = list(map(self.places.get, words))
-        places = np.array(places, dtype=np.int64)
-        lengths = self.lengths[places]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.repeat(self.starts[places] - ends + lengths, lengths) + np.arange(total)]
+        data, offsets = text_bytes(texts)
+        starts, ends, firsts = word_spans(data, offsets)
+        distinct, one, word = np.unique(span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)
+        hashes = distinct.tolist()
+        find = lambda: np.fromiter(map(self.places.get, hashes, repeat(-1)), np.int64, len(hashes))
+        places = find()
+        if (missing := np.flatnonzero(places < 0)).size:
+            new = [data[a:b].tobytes().decode() for a, b in zip(starts[one[missing]], ends[one[missing]])]
+            self._learn([hashes[k] for k in missing], new)
+            places = find()
+        lengths = self.lengths[places][word]
+        after = np.append(0, np.cumsum(lengths))
+        ids = self.ids[np.repeat(self.starts[places][word] - after[:-1], lengths) + np.arange(after[-1])]
+        closes = after[firsts[1:]]
+        return np.insert(ids, closes, end_id), np.diff(closes, prepend=0) + 1
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The process's encoder: it keeps its words from task to task."""
+    return WordEncoder(definition)
 
 
 def write_token_files(
@@ -153,23 +171,25 @@ def write_token_files(
 
     def write(batches) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition.value)
-        part, ids, doc_ids, size, number = TaskContext.get().partitionId(), [], [], 0, 0
+        encoder = word_encoder(definition.value)
+        part, ids, counts, doc_ids, size, number = TaskContext.get().partitionId(), [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
-            counts = np.array([len(i) for i in ids])
-            path = write_file(folder, f"{part:06d}-{number:04d}", pack(np.concatenate(ids), counts))
-            row = [part, number, path, len(ids), int(counts.sum()), doc_ids]
+            per_doc = np.concatenate(counts)
+            path = write_file(folder, f"{part:06d}-{number:04d}", pack(np.concatenate(ids), per_doc))
+            row = [part, number, path, len(per_doc), int(per_doc.sum()), doc_ids]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
-                doc_ids.append(doc_id)
-                size += len(ids[-1])
+        for whole in batches:
+            for batch in pieces(whole, 1):
+                more, lengths = encoder.encode(batch.column(1), end_id)
+                ids.append(more)
+                counts.append(lengths)
+                doc_ids += batch.column(0).to_pylist()
+                size += len(more)
                 if size >= FILE_TOKENS:
                     yield flush()
-                    ids, doc_ids, size, number = [], [], 0, number + 1
+                    ids, counts, doc_ids, size, number = [], [], [], 0, number + 1
         if ids:
             yield flush()
 
