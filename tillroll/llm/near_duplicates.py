@@ -90,21 +90,26 @@ def most_differing_bits(left: np.ndarray, right: np.ndarray, min_percent: int) -
     return 1 + SKETCH_BITS / 2 * -np.expm1(-2 * load) + 5 * np.sqrt(spread)
 
 
+def _bands(sets: list[np.ndarray]) -> pa.Array:
+    """The band keys of each set."""
+    minima = np.array([_minima(s) for s in sets], dtype=np.uint64).reshape(len(sets), SAMPLES)
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(sets), axis=0)
+    for k in range(BAND_ROWS):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::BAND_ROWS])
+    return pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
+
+
 def _signatures(size: int):
     def run(batches):
         for whole in batches:
             for batch in _slices(whole):
                 sets = list(shingle_sets(batch.column(1), size))
-                minima = np.array([_minima(s) for s in sets])
-                keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(sets), axis=0)
-                for k in range(BAND_ROWS):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::BAND_ROWS])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_class_id(s) for s in sets], pa.binary()),
-                        pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+                        _bands(sets),
                     ],
                     names=["id", "n_shingles", "class", "bands"],
                 )
@@ -123,8 +128,9 @@ def _full_sets(size: int):
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                         pa.array([odd_sketch(s) for s in sets], pa.binary()),
                         pa.array([len(s) for s in sets], pa.int64()),
+                        _bands(sets),
                     ],
-                    names=["class", "shingles", "sketch", "size"],
+                    names=["class", "shingles", "sketch", "size", "bands"],
                 )
 
     return run
@@ -163,7 +169,9 @@ def _partners(closest_only: bool, min_percent: int):
             classes = group.column(2).to_pylist()
             sketches = np.frombuffer(b"".join(group.column(4).to_pylist()), dtype=np.uint64).reshape(len(classes), -1)
             sizes = group.column(5).to_numpy().astype(float)
-            step = max(1, (1 << 20) // len(classes))
+            bands = np.array(group.column(6).combine_chunks().flatten()).reshape(len(classes), BANDS)
+            bucket = group.column(0)[0].as_py()
+            step = max(1, (1 << 17) // len(classes))
             for at in range(0, len(classes), step):
                 some = slice(at, at + step)
                 differ = np.zeros((len(labels[some]), len(classes)), dtype=np.int64)
@@ -177,6 +185,10 @@ def _partners(closest_only: bool, min_percent: int):
                     cols = cols[rows]
                 else:
                     rows, cols = np.nonzero(over <= 0)
+                    # a pair that shares several buckets is named in the first of them only
+                    first = (bands[rows + at] == bands[cols]).argmax(axis=1)
+                    here = bands[cols, first] == bucket
+                    rows, cols = rows[here], cols[here]
                 pairs = {(min(classes[i + at], classes[j]), max(classes[i + at], classes[j])) for i, j in zip(rows, cols)}
                 left += [a for a, _ in pairs]
                 right += [b for _, b in pairs]
@@ -216,7 +228,7 @@ def _placed(members: DataFrame, across: bool) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.when(F.col("label") != F.col("main"), every).otherwise(own) if across else own
-    spread = members.join(buckets, "bucket").select("bucket", F.explode(block).alias("block"), "class", "label", "sketch", "size")
+    spread = members.join(buckets, "bucket").select("bucket", F.explode(block).alias("block"), "class", "label", "sketch", "size", "bands")
     return spread.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
 
 
@@ -238,12 +250,13 @@ def near_duplicates(
     shared = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     in_buckets = stored(keys.join(shared.select("bucket"), "bucket").distinct())
     wanted = classes.join(in_buckets.select("class").distinct(), "class", "left_semi").select("first_id").distinct()
+    # a merge join at every size: the wanted ids grow with the documents
     sets = stored(
-        texts.join(wanted, F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
+        texts.join(wanted.hint("merge"), F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
         .select("text")
-        .mapInArrow(_full_sets(shingle_words), "class binary, shingles binary, sketch binary, size long")
+        .mapInArrow(_full_sets(shingle_words), "class binary, shingles binary, sketch binary, size long, bands array<long>")
     )
-    sketches = sets.select("class", "sketch", "size").dropDuplicates(["class"])
+    sketches = sets.select("class", "sketch", "size", "bands").dropDuplicates(["class"])
     labels = sketches.select("class", F.col("class").alias("label"))
     links = None
     for last in (False, True):

@@ -33,8 +33,8 @@ from tillroll.session import stored
 
 MAGIC = b"TOKN"
 END_ID = 1
-FILE_TOKENS = 16_000_000
-MOST_KEPT_WORDS = 2_000_000
+FILE_TOKENS = 4_000_000
+MOST_KEPT_WORDS = 1_500_000
 READ_TASKS = 10_000
 
 #: Lengths of the four ranks that a control byte describes.
