@@ -130,7 +130,9 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", policy: str = C
     """The rows of ``docs`` that pass every rule of the policy, columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     carried = docs.select(row.alias("_row"), F.col(f"`{text_col}`").alias("_body"))
-    return rule_ledger(carried, "_body").where(~fails(POLICIES[policy])).select("_row.*")
+    # the row number keeps the filter above the measurements: moved below, it would repeat them for each mention
+    ledger = rule_ledger(carried, "_body").withColumn("_number", F.monotonically_increasing_id())
+    return ledger.where(~fails(POLICIES[policy]) & (F.col("_number") >= 0)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
