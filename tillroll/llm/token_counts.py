@@ -129,9 +129,9 @@ def count_tokens(docs: DataFrame, vocabulary: list[bytes], id_col: str = "doc_id
                 data, offsets = text_bytes(batch.column(1))
                 starts, ends, firsts = word_spans(data, offsets)
                 _, one, word = np.unique(span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)
-                pieces = np.append(0, np.cumsum(counter.value.count(data, starts[one], ends[one])[word]))
+                before = np.append(0, np.cumsum(counter.value.count(data, starts[one], ends[one])[word]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.diff(firsts)), pa.array(np.diff(pieces[firsts]))],
+                    [batch.column(0), pa.array(np.diff(firsts)), pa.array(np.diff(before[firsts]))],
                     names=[id_col, "n_words", "n_tokens"],
                 )
 
