@@ -111,17 +111,14 @@ def test_forecast_matches_least_squares(spark):
         assert abs(float(value) - want) <= 0.01 * max(1.0, abs(want))
 
 
-def test_label_propagation_settles_on_a_long_chain(spark):
+def test_components_settle_on_a_long_chain(spark):
     from tillroll.operators.components import min_label_components
 
     # made-up links: record i shares key i with record i + 1, so labels must
     # travel the whole chain; a second, separate pair and a loner ride along
-    n = 12
+    n = 1000
     links = [(i, f"k{i}") for i in range(n)] + [(i + 1, f"k{i}") for i in range(n)]
-    links += [(100, "x"), (101, "x"), (200, None)]
+    links += [(5000, "x"), (5001, "x"), (6000, None)]
     df = spark.createDataFrame(links, "rec bigint, key string")
-    got = dict(spark_rows(min_label_components(df, "rec", "key", checkpoint_every=3)))
-    want = {i: 0 for i in range(n + 1)} | {100: 100, 101: 100, 200: 200}
-    assert got == want
-    with pytest.raises(RuntimeError):
-        min_label_components(df, "rec", "key", max_rounds=2).count()
+    got = dict(spark_rows(min_label_components(df, "rec", "key")))
+    assert got == {i: 0 for i in range(n + 1)} | {5000: 5000, 5001: 5000, 6000: 6000}

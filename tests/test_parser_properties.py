@@ -83,3 +83,11 @@ def test_sale_time_parser_matches_the_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(parse_sale_time("t")).collect()]
     assert got == [time_by_hand(v) for v in values]
+
+
+def test_line_ends_are_no_part_of_a_value(spark):
+    from tillroll.functions.parsing import parse_money, parse_sale_time
+
+    # made-up values with a stray line end
+    df = spark.createDataFrame([("599\r", "01/02/2013 10:11:12\r"), ("599\n", "01/02/2013 10:11:12\n")], "m string, t string")
+    assert all(r.m is None and r.t is None for r in df.select(parse_money("m").alias("m"), parse_sale_time("t").alias("t")).collect())

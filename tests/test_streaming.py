@@ -10,6 +10,8 @@ import tempfile
 import duckdb
 import pytest
 
+from tillroll.streaming.keyed_table import KeyedTable
+
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 from tillroll.jobs import streams as stream_jobs
@@ -120,8 +122,8 @@ def test_upsert_reads_only_touched_blocks(spark, work):
     table.upsert(purchases, 0)
     touched = purchases.limit(5).select(F.shiftright("transaction_id", 10).alias(BLOCK)).distinct()
     plan = table.stored(touched)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*_block#\d+ IN \(", plan), plan
-    assert table.read().count() == purchases.select("transaction_id").distinct().count()
+    assert re.search(r"PartitionFilters: \[[^\]]*_block#\d+ >= \d+", plan), plan
+    assert table.read(purchases.schema).count() == purchases.select("transaction_id").distinct().count()
 
 
 def test_ingested_table_serves_the_reports(spark, duck_sf001):
@@ -137,3 +139,36 @@ def test_ingested_table_serves_the_reports(spark, duck_sf001):
         assert_same_rows(result, duck_sf001, report_sql.SALES_DISTRIBUTION_SQL)
     finally:
         spark.conf.unset(FeedSet.SALES_TABLE_CONF)
+
+
+def test_late_alerts_do_not_depend_on_arrival_order(spark, scratch):
+    # made-up sales, each received two days late and once more as a copy; the newest file is read first
+    import datetime as dt
+    import os
+    import time
+
+    source = f"{scratch}/late-feed"
+    schema = "transaction_id bigint, customer_id bigint, product_id bigint, sold_text string, amount_text string, quantity int, received_at timestamp_ntz"
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    for month in (6, 4, 3):
+        received = dt.datetime(2014, month, 11, 2, 30)
+        rows = [(month, 1, 1, f"{month:02d}/09/2014 02:30:00", "$1", 1, received)] * 2
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)  # file times order the stream
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        state = f"{scratch}/late-state-{os.getpid()}"
+        alerts = streams.late_purchase_alerts(spark, source, state, files_per_batch=1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+    assert sorted((r.transaction_id, r.delay_seconds) for r in alerts) == [(3, 172800), (4, 172800), (6, 172800)]
+
+
+def test_first_write_that_failed_does_not_block_a_rerun(spark, scratch):
+    import os
+
+    table = KeyedTable(spark, f"{scratch}/failed-first", "id", "version")
+    os.makedirs(f"{table.path}/_temporary")  # what a stopped first write leaves
+    assert table.read("id bigint, version bigint").count() == 0
+    table.upsert(spark.createDataFrame([(1, 1), (1, 2)], "id bigint, version bigint"), 0)
+    assert [tuple(r) for r in table.read("id bigint, version bigint").collect()] == [(1, 2)]

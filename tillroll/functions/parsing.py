@@ -17,11 +17,11 @@ MONEY_TYPE = DecimalType(18, 2)
 # Accepted money text, after surrounding blanks are removed: an optional
 # leading minus, an optional dollar sign, digits (plain, or grouped by commas
 # in threes) and an optional fraction.
-MONEY_PATTERN = r"^-?\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
+MONEY_PATTERN = r"^-?\$?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?\z"
 
 # Accepted sale-time text: month/day/year hour:minute:second, with a four- or
 # two-digit year.  Two-digit years mean 20yy.
-SALE_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/([0-9]{4}|[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SALE_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/([0-9]{4}|[0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,14 +49,14 @@ def parse_sale_time(text: Column | str) -> Column:
     """
     t = F.trim(_col(text))
     long_year = F.length(t) == 19
-    year = F.when(long_year, F.substring(t, 7, 4).cast("int")).otherwise(
-        F.substring(t, 7, 2).cast("int") + F.lit(2000)
+    year = F.when(long_year, F.substring(t, 7, 4).try_cast("int")).otherwise(
+        F.substring(t, 7, 2).try_cast("int") + F.lit(2000)
     )
-    month = F.substring(t, 1, 2).cast("int")
-    day = F.substring(t, 4, 2).cast("int")
-    hour = F.substring(t, -8, 2).cast("int")
-    minute = F.substring(t, -5, 2).cast("int")
-    second = F.substring(t, -2, 2).cast("int")
+    month = F.substring(t, 1, 2).try_cast("int")
+    day = F.substring(t, 4, 2).try_cast("int")
+    hour = F.substring(t, -8, 2).try_cast("int")
+    minute = F.substring(t, -5, 2).try_cast("int")
+    second = F.substring(t, -2, 2).try_cast("int")
     valid = t.rlike(SALE_TIME_PATTERN) & (second < 60) & (year >= 1)
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 

@@ -29,7 +29,9 @@ def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     base = output_path(spark, "tables", "purchase_checks")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
+    checked.withColumn("outcome", outcome).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("outcome").parquet(base)
     db = ensure_database(spark, database(spark))
     clean, quarantine = f"{db}.purchases_clean", f"{db}.purchases_quarantine"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in checked.schema.fields)

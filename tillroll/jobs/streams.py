@@ -10,6 +10,9 @@ from tillroll.session import database, ensure_database
 from tillroll.sources.feeds import CURRENT_PURCHASES_SQL, FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 from tillroll.streaming import feeds as streams
 
+#: Files that one micro-batch takes in, so that a backlog does not become a single huge batch.
+FILES_PER_BATCH = 64
+
 
 def stream_ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the purchase feed into the sales table and name it ``<db>.sales_stream``.
@@ -18,29 +21,31 @@ def stream_ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     source = FeedSet(spark, tables_dir).path(FeedSet.PURCHASES)
     folder = streams.job_folder(spark, "ingest_purchases", source)
-    result = streams.ingest_purchases(spark, source, folder)
+    result = streams.ingest_purchases(spark, source, folder, FILES_PER_BATCH)
     name = f"{ensure_database(spark, database(spark))}.sales_stream"
-    streams.sales_table(spark, folder).register(name)
+    table = streams.sales_table(spark, folder)
+    if table.exists():
+        table.register(name)
     return result
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = FeedSet(spark, tables_dir).path(FeedSet.PURCHASES)
     folder = streams.job_folder(spark, "daily_sales", source)
-    return streams.daily_sales_stream(spark, source, folder)
+    return streams.daily_sales_stream(spark, source, folder, FILES_PER_BATCH)
 
 
 def stream_refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     purchases, refunds = feeds.path(FeedSet.PURCHASES), feeds.path(FeedSet.REFUNDS)
     folder = streams.job_folder(spark, "refund_matching", purchases + "|" + refunds)
-    return streams.refund_matching_stream(spark, purchases, refunds, folder)
+    return streams.refund_matching_stream(spark, purchases, refunds, folder, FILES_PER_BATCH)
 
 
 def stream_late_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = FeedSet(spark, tables_dir).path(FeedSet.PURCHASES)
     folder = streams.job_folder(spark, "late_purchases", source)
-    return streams.late_purchase_alerts(spark, source, folder)
+    return streams.late_purchase_alerts(spark, source, folder, FILES_PER_BATCH)
 
 
 # ---- SQL statements of the final tables, for DuckDB over the stored feeds ---------

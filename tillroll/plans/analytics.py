@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import seconds_between
 from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale, skew_aware_join
 from tillroll.sources.feeds import load_purchases
 
@@ -264,7 +265,7 @@ def refund_delay_by_type(
     linked = skew_aware_join(
         r.join(s, "transaction_id", "inner"), products.select("product_id", "product_type"), "product_id", hot=hot_products
     )
-    delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("refunded_at")).cast("double") / F.lit(86400.0)
+    delay = seconds_between("sold_at", "refunded_at").cast("double") / F.lit(86400.0)
     timed = linked.withColumn("_delay", F.when(F.col("refunded_at").isNotNull() & F.col("sold_at").isNotNull(), delay))
     return timed.groupBy("product_type").agg(
         F.count(F.lit(1)).alias("refund_count"),
@@ -278,7 +279,7 @@ def discounted_sales_by_product(sales: DataFrame, products: DataFrame, hot_produ
     """Per product: priced sales, those below list price times quantity, and the discount given.
 
     Only sales with a parsed amount, a quantity of at least one and a known
-    list price count.  Sales are summed per product before the join.
+    list price count.
     """
     priced = sales.where(
         F.col("total_amount").isNotNull() & (F.col("total_quantity") >= 1) & F.col("product_id").isNotNull()

@@ -75,7 +75,8 @@ def publish_table(
     earlier session never blocks the write and a rerun replaces both the
     catalog entry and the data.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    # static: months that a rerun no longer has must go, whatever the session's own mode is
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

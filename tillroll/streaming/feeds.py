@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.calendar import seconds_between
 from tillroll.functions.parsing import parse_sale_time
 from tillroll.session import output_path
 from tillroll.sources import schemas
@@ -87,13 +88,19 @@ def ingest_purchases(spark: SparkSession, source: str, folder: str, files_per_ba
 
     stream = read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
-    return table.read()
+    return table.read(load_purchases(spark.createDataFrame([], schemas.RAW_PURCHASES)).schema)
 
 
 # ---- per-day sales kept current -----------------------------------------------------
 
 
 DAILY_SLOTS = 2
+DAILY_SCHEMA = "sale_date date, sale_count bigint, amount decimal(28,2)"
+MATCH_SCHEMA = (
+    "refund_id bigint, transaction_id bigint, customer_id bigint, sold_at timestamp_ntz, refunded_at timestamp_ntz, "
+    "total_amount decimal(18,2), refund_amount decimal(18,2)"
+)
+ALERT_SCHEMA = "transaction_id bigint, received_at timestamp_ntz, sold_at timestamp_ntz, delay_seconds bigint"
 
 
 def _daily_slot(folder: str, batch_id: int) -> str:
@@ -124,7 +131,7 @@ def latest_daily(spark: SparkSession, folder: str) -> DataFrame:
     if not committed:
         return None
     _, slot = max(committed)
-    return spark.read.schema("sale_date date, sale_count bigint, amount decimal(28,2)").parquet(f"{slot}/table")
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{slot}/table")
 
 
 def _commit_daily(spark: SparkSession, daily: DataFrame, folder: str, batch_id: int) -> None:
@@ -200,7 +207,8 @@ def daily_sales_stream(spark: SparkSession, source: str, folder: str, files_per_
 
     stream = read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
-    return latest_daily(spark, folder)
+    daily = latest_daily(spark, folder)
+    return spark.createDataFrame([], DAILY_SCHEMA) if daily is None else daily
 
 
 # ---- refunds matched to sales, whichever comes first ----------------------------
@@ -283,8 +291,8 @@ def refund_matching_stream(
     combined = purchases.unionByName(refund_rows)
     run_to_end(combined.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
     if not matches.exists():
-        return None
-    return matches.read().select(
+        return spark.createDataFrame([], MATCH_SCHEMA)
+    return spark.read.parquet(matches.path).select(
         "refund_id", "transaction_id", "customer_id", "sold_at", "refunded_at", "total_amount", "refund_amount"
     )
 
@@ -293,31 +301,31 @@ def refund_matching_stream(
 
 
 def late_purchase_alerts(
-    spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None, dedup_delay: str = "1 day"
+    spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append an alert for each purchase record received over a day after its sale.
+    """Store an alert for each purchase record received over a day after its sale.
 
-    Copies of a record share ``transaction_id`` and ``received_at``; they are
-    dropped with a watermark on ``received_at``, so the dedup state only holds
-    recent records.  The file sink and the checkpoint make the alerts
-    exactly-once across restarts.
+    Copies of a record share ``transaction_id`` and ``received_at``.  Each batch drops those already
+    stored by other batches, however long ago, and writes its own folder, so records may arrive in
+    any order and a rerun of a batch replaces what it wrote.
     """
-    stream = read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)
-    parsed = stream.select(
-        "transaction_id", "received_at", parse_sale_time("sold_text").alias("sold_at")
-    ).where(F.col("sold_at").isNotNull() & (F.col("received_at") > F.col("sold_at") + F.expr(LATE_AFTER)))
-    # Watermarks need a zoned timestamp; _arrival is received_at read in the
-    # session zone and only orders the dedup state.
-    alerts = (
-        parsed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", dedup_delay)
-        .dropDuplicates(["transaction_id", "received_at", "_arrival"])
-        .drop("_arrival")
-        .withColumn("delay_seconds", F.timestamp_diff("SECOND", F.col("sold_at"), F.col("received_at")))
-    )
     out = f"{folder}/alerts"
-    writer = alerts.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_to_end(writer, f"{folder}/_checkpoint")
-    return spark.read.schema(
-        "transaction_id bigint, received_at timestamp_ntz, sold_at timestamp_ntz, delay_seconds bigint"
-    ).parquet(out)
+
+    def stored_alerts() -> DataFrame:
+        if not path_exists(spark, out):
+            return spark.createDataFrame([], f"{ALERT_SCHEMA}, batch bigint")
+        return spark.read.schema(f"{ALERT_SCHEMA}, batch bigint").parquet(out)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        others = stored_alerts().where(F.col("batch") != batch_id)
+        fresh = batch.distinct().join(others, ["transaction_id", "received_at"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    late = (
+        read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)
+        .select("transaction_id", "received_at", parse_sale_time("sold_text").alias("sold_at"))
+        .where(F.col("received_at") > F.col("sold_at") + F.expr(LATE_AFTER))
+        .withColumn("delay_seconds", seconds_between("sold_at", "received_at"))
+    )
+    run_to_end(late.writeStream.foreachBatch(add), f"{folder}/_checkpoint")
+    return stored_alerts().drop("batch")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK = "_block"
 
@@ -74,8 +75,6 @@ class KeyedTable:
     key).  Rows whose ``block_of`` is NULL share one block.
     """
 
-    MAX_LISTED_BLOCKS = 10_000
-
     def __init__(
         self,
         spark: SparkSession,
@@ -96,10 +95,14 @@ class KeyedTable:
         return F.shiftright(F.col(self.block_of), self.block_bits)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether any block is stored; a first write that failed leaves a folder without blocks."""
+        fs, blocks = _hadoop_path(self.spark, f"{self.path}/{BLOCK}=*")
+        return bool(fs.globStatus(blocks))
 
-    def read(self) -> DataFrame:
-        """The stored rows, without the block column."""
+    def read(self, schema: StructType) -> DataFrame:
+        """The stored rows, without the block column; no rows if nothing has been stored."""
+        if not self.exists():
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(self.path).drop(BLOCK)
 
     def register(self, name: str) -> str:
@@ -112,21 +115,16 @@ class KeyedTable:
     def stored(self, touched_blocks: DataFrame) -> DataFrame:
         """Stored rows of the given blocks.
 
-        A batch touches few blocks (ids rise with time), so their ids are
-        listed and the scan is pruned to those partition folders.  Past
-        ``MAX_LISTED_BLOCKS`` the blocks are matched by a semi join instead.
+        A batch touches few blocks, and neighbouring ones (ids rise with time): the scan is
+        pruned to the folders between the lowest and the highest, then matched block by block.
         """
         if not self.exists():
             return None
         table = self.spark.read.parquet(self.path)
-        listed = [row[0] for row in touched_blocks.limit(self.MAX_LISTED_BLOCKS + 1).collect()]
-        if len(listed) > self.MAX_LISTED_BLOCKS:
-            return table.join(touched_blocks, BLOCK, "left_semi")
-        values = [b for b in listed if b is not None]
-        wanted = F.col(BLOCK).isin(values) if values else F.lit(False)
-        if len(values) < len(listed):
-            wanted = wanted | F.col(BLOCK).isNull()
-        return table.where(wanted)
+        low, high = touched_blocks.agg(F.min(BLOCK), F.max(BLOCK)).first()
+        near = F.col(BLOCK).isNull() if low is None else F.col(BLOCK).between(low, high) | F.col(BLOCK).isNull()
+        wanted = touched_blocks.select(F.col(BLOCK).alias("_wanted")).distinct()
+        return table.where(near).join(wanted, F.col(BLOCK).eqNullSafe(F.col("_wanted")), "left_semi")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` into the table; rerunning the same batch is harmless."""
