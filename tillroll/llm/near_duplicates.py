@@ -14,8 +14,8 @@ share at least ``min_percent`` of their union; a component is everything that li
    components stays untested.
 4. Named pairs are confirmed on the full shingle sets.
 
-A pair is passed on if its sketches differ by up to five standard deviations more than at the threshold.  A pair at exactly 80 %
-shares no band with a probability of 3 in a million.
+A pair is passed on if its sketches differ by up to five standard deviations more than at the
+threshold.  A pair at exactly 80 % shares no band with a probability of 3 in a million.
 
 Texts without words have an empty set and are linked with nothing; a null text counts as empty.
 Rows with equal ids are separate documents.  A null id is never the smallest of a component
@@ -83,11 +83,11 @@ def most_differing_bits(left: np.ndarray, right: np.ndarray, min_percent: int) -
     filled = lambda n: bins * -np.expm1(n * math.log1p(-1 / bins))
     union = (left + right) / (1 + least)
     used = filled(union)
-    differing = filled(left) + filled(right) - 2 * least * used
-    differing += 5 * 2 * np.sqrt(least * (1 - least) * used * (1 - used / np.maximum(union, 1)))
-    load = differing / SKETCH_BITS
-    spread = SKETCH_BITS * (-np.expm1(-4 * load) / 4 - load * np.exp(-4 * load))
-    return 1 + SKETCH_BITS / 2 * -np.expm1(-2 * load) + 5 * np.sqrt(spread)
+    load = (filled(left) + filled(right) - 2 * least * used) / SKETCH_BITS
+    # two independent chances: which hashes the bins sample, and which bits the sampled hashes flip
+    sampling = 4 * least * (1 - least) * used * (1 - used / np.maximum(union, 1)) * np.exp(-4 * load)
+    flipping = SKETCH_BITS * (-np.expm1(-4 * load) / 4 - load * np.exp(-4 * load))
+    return 1 + SKETCH_BITS / 2 * -np.expm1(-2 * load) + 5 * np.sqrt(sampling + flipping)
 
 
 def _bands(sets: list[np.ndarray]) -> pa.Array:
@@ -185,6 +185,7 @@ def _partners(closest_only: bool, min_percent: int):
                     cols = cols[rows]
                 else:
                     rows, cols = np.nonzero(over <= 0)
+                    rows, cols = rows[rows + at < cols], cols[rows + at < cols]  # each pair once
                     # a pair that shares several buckets is named in the first of them only
                     first = (bands[rows + at] == bands[cols]).argmax(axis=1)
                     here = bands[cols, first] == bucket
