@@ -170,3 +170,12 @@ def test_dense_rank_over_distinct_values_matches_a_plain_window(spark, max_rank)
         plain = plain.where(F.col("rnk") <= max_rank)
     got = sorted(spark_rows(dense_rank_desc(df, ["grp"], "n", max_rank=max_rank)), key=str)
     assert got == sorted(spark_rows(plain), key=str)
+
+
+def test_line_positions_shuffle_no_line_text(spark):
+    for job in (lines.line_index, lines.line_lengths):
+        assert "line#" not in plan_of(job(spark, tables_dir("odd"))), job.__name__
+
+
+def test_sales_distribution_is_computed_once(spark):
+    assert "Exchange" not in plan_of(retail.sales_distribution(spark, tables_dir("odd")))

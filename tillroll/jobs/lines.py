@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import lines as line_ops
 from tillroll.operators.positions import zip_rows
-from tillroll.session import output_path
+from tillroll.session import output_path, stored
 from tillroll.sources import schemas, sinks
 from tillroll.sources.feeds import FeedSet
 from tillroll.sources.text import parse_delimited_lines, render_lines
@@ -32,17 +32,15 @@ def parse_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    indexed = line_ops.index_lines(_lines(spark, tables_dir), FILE_ORDER)
-    return indexed.select("file_name", "line_no", "line_index")
+    return line_ops.index_lines(_lines(spark, tables_dir).select(*FILE_ORDER), FILE_ORDER)
 
 
 def line_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_ops.line_lengths(line_ops.index_lines(_lines(spark, tables_dir), FILE_ORDER))
+    return line_ops.line_lengths(_lines(spark, tables_dir), FILE_ORDER)
 
 
 def lines_of_length_37(spark: SparkSession, tables_dir: str) -> DataFrame:
-    indexed = line_ops.index_lines(_lines(spark, tables_dir), FILE_ORDER)
-    return line_ops.lines_of_length(indexed, LINE_LENGTH)
+    return line_ops.lines_of_length(_lines(spark, tables_dir), FILE_ORDER, LINE_LENGTH)
 
 
 def line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +58,11 @@ def total_line_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers as ``id|first|last|phone`` lines, also written as text files."""
     customers = FeedSet(spark, tables_dir).customers()
-    rendered = customers.select(
-        "customer_id",
-        render_lines(["customer_id", "customer_first_name", "customer_last_name", "phone_number"]),
+    rendered = stored(
+        customers.select(
+            "customer_id",
+            render_lines(["customer_id", "customer_first_name", "customer_last_name", "phone_number"]),
+        )
     )
     sinks.write_text(rendered, "line", output_path(spark, "customer_lines"))
     return rendered

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_bounds, within, year_bounds
 from tillroll.operators.relational import drop_refunded, skew_aware_join
 from tillroll.plans import reports
-from tillroll.session import database, ensure_database, output_path
+from tillroll.session import database, ensure_database, output_path, stored
 from tillroll.sources import sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, FeedSet
 
@@ -60,7 +60,7 @@ def current_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of sales per product name and type, also written as one CSV file."""
     feeds = FeedSet(spark, tables_dir)
-    result = reports.sales_distribution(feeds.sales(), feeds.products())
+    result = stored(reports.sales_distribution(feeds.sales(), feeds.products()))
     sinks.write_csv(result, output_path(spark, "sales_distribution"), single_file=True)
     return result
 

@@ -21,13 +21,17 @@ def index_lines(lines: DataFrame, order: Sequence[str], index_col: str = "line_i
     return with_position(lines, order, index_col)
 
 
-def line_lengths(indexed: DataFrame, line_col: str = "line") -> DataFrame:
-    return indexed.select("line_index", F.char_length(line_col).alias("line_length"))
+def line_lengths(lines: DataFrame, order: Sequence[str], line_col: str = "line") -> DataFrame:
+    """Each line's position and length; lines are measured first, so no text is shuffled."""
+    measured = lines.select(*order, F.char_length(line_col).alias("line_length"))
+    return index_lines(measured, order).select("line_index", "line_length")
 
 
-def lines_of_length(indexed: DataFrame, length: int, line_col: str = "line") -> DataFrame:
-    """Lines of exactly ``length`` characters, with their position."""
-    return indexed.where(F.char_length(line_col) == length).select(line_col, "line_index")
+def lines_of_length(lines: DataFrame, order: Sequence[str], length: int, line_col: str = "line") -> DataFrame:
+    """Lines of exactly ``length`` characters, with their position; only their text is shuffled."""
+    matching = F.when(F.char_length(line_col) == length, F.col(line_col))
+    indexed = index_lines(lines.select(*order, matching.alias(line_col)), order)
+    return indexed.where(F.col(line_col).isNotNull()).select(line_col, "line_index")
 
 
 def line_fields(lines: DataFrame, keys: Sequence[str], line_col: str = "line", sep: str = "|") -> DataFrame:

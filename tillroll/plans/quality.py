@@ -43,8 +43,11 @@ def refund_reconciliation(unique_refunds: DataFrame, sales: DataFrame) -> DataFr
     Status, first that applies: ``no_sale_id``, ``orphan`` (no current sale
     has the id), ``customer_mismatch`` (NULL equals only NULL),
     ``over_refund`` (more money or units than the sale), ``repeat_refund``
-    (a smaller refund id names the same sale), else ``ok``.
+    (a smaller refund id names the same sale), else ``ok``.  Refunds without a
+    sale id skip the joins, where they would all meet in one partition.
     """
+    nameless = unique_refunds.where(F.col("original_transaction_id").isNull())
+    refunds = unique_refunds.where(F.col("original_transaction_id").isNotNull())
     s = sales.select(
         F.col("transaction_id").alias("_sale_id"),
         F.col("customer_id").alias("_sale_customer"),
@@ -52,23 +55,23 @@ def refund_reconciliation(unique_refunds: DataFrame, sales: DataFrame) -> DataFr
         F.col("total_quantity").alias("_sale_quantity"),
     )
     first_refund = (
-        unique_refunds.where(F.col("original_transaction_id").isNotNull())
-        .groupBy(F.col("original_transaction_id").alias("_first_of"))
+        refunds.groupBy(F.col("original_transaction_id").alias("_first_of"))
         .agg(F.min("refund_id").alias("_first_refund"))
     )
-    rows = unique_refunds.join(s, unique_refunds["original_transaction_id"] == s["_sale_id"], "left").join(
+    rows = refunds.join(s, F.col("original_transaction_id") == F.col("_sale_id"), "left").join(
         first_refund, F.col("original_transaction_id") == F.col("_first_of"), "left"
     )
     over = (F.col("refund_amount") > F.col("_sale_amount")) | (F.col("refund_quantity") > F.col("_sale_quantity"))
     status = (
-        F.when(F.col("original_transaction_id").isNull(), "no_sale_id")
-        .when(F.col("_sale_id").isNull(), "orphan")
+        F.when(F.col("_sale_id").isNull(), "orphan")
         .when(~F.col("customer_id").eqNullSafe(F.col("_sale_customer")), "customer_mismatch")
         .when(F.coalesce(over, F.lit(False)), "over_refund")
         .when(F.col("_first_refund") < F.col("refund_id"), "repeat_refund")
         .otherwise("ok")
     )
-    return rows.select("refund_id", "original_transaction_id", status.alias("status"))
+    return rows.select("refund_id", "original_transaction_id", status.alias("status")).union(
+        nameless.select("refund_id", "original_transaction_id", F.lit("no_sale_id").alias("status"))
+    )
 
 
 def export_customer_drift(parsed_export: DataFrame, customers: DataFrame) -> DataFrame:
