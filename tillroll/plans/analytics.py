@@ -8,10 +8,11 @@ been aggregated to that grain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import seconds_between
+from tillroll.functions.parsing import parse_money, parse_sale_time
 from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale, skew_aware_join
 from tillroll.sources.feeds import load_purchases
 
@@ -295,3 +296,32 @@ def discounted_sales_by_product(sales: DataFrame, products: DataFrame, hot_produ
             "discount_amount"
         ),
     )
+
+
+def month_close(raw_purchases: DataFrame) -> DataFrame:
+    """Per calendar month: its sales as known when the month ended, and as known today.
+
+    A version of a sale stands from its arrival until the next one arrives.  One window per
+    transaction gives that span; the version standing at the close and the latest one follow from it.
+    """
+    arrivals = Window.partitionBy("transaction_id").orderBy("received_at")
+    versions = raw_purchases.withColumn("replaced_at", F.lead("received_at").over(arrivals)).select(
+        parse_sale_time("sold_text").alias("sold_at"),
+        parse_money("amount_text").alias("amount"),
+        "received_at",
+        "replaced_at",
+    )
+    close = F.add_months(F.trunc(F.to_date("sold_at"), "month"), 1).cast("timestamp_ntz")
+    current = F.col("replaced_at").isNull()
+    stood = (F.col("received_at") < close) & (current | (F.col("replaced_at") >= close))
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("amount"))), _zero_money()).cast("decimal(28,2)")
+    return (
+        versions.where(F.col("sold_at").isNotNull() & (stood | current))
+        .groupBy(F.year("sold_at").alias("sale_year"), F.month("sold_at").alias("sale_month"))
+        .agg(
+            F.count_if(stood).alias("closed_count"),
+            total(stood).alias("closed_amount"),
+            F.count_if(current).alias("current_count"),
+            total(current).alias("current_amount"),
+        )
+    )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tillroll.session import stored
+
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
@@ -28,6 +30,78 @@ def scan_delimited(
     )
 
 
+def _record_options(sep: str) -> dict:
+    """Text records that lose nothing: quotes doubled, blanks kept, line breaks allowed inside quotes."""
+    return {
+        "sep": sep,
+        "lineSep": "\n",
+        "quote": '"',
+        "escape": '"',
+        "nullValue": "",
+        "emptyValue": "",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    }
+
+
+def write_records(df: DataFrame, path: str, sep: str = "|") -> str:
+    """Write rows as delimited text without a header into the new folder ``path``.
+
+    NULL and empty text give an empty field.  Values are quoted only where they need it.
+    """
+    df.write.options(**_record_options(sep)).csv(path)
+    return path
+
+
+def read_records(spark: SparkSession, path: str, schema: StructType, sep: str = "|") -> DataFrame:
+    """Read what ``write_records`` wrote, with a declared schema; an empty field is NULL.
+
+    Values may hold line breaks, so each file is read by one task: deliver large feeds as many files.
+    """
+    return spark.read.schema(schema).options(**_record_options(sep), multiLine=True).csv(path)
+
+
+def write_line_files(lines: DataFrame, path: str) -> str:
+    """One text file per ``file_name``, its lines in ``line_no`` order, under the new folder ``path``.
+
+    Each file lies in a folder that carries its name.
+    """
+    # a name that is never NULL lets the writer keep the order of the lines instead of sorting again
+    named = lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line_no", "line")
+    ordered = named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered.select("line", "file_name").write.partitionBy("file_name").text(path)
+    return path
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the files that ``write_line_files`` wrote.
+
+    Only a line feed ends a line.  Large files are read in blocks.  A line's number is its place in its
+    block plus the lines of the blocks before it, so no text is shuffled.  The scan is stored first: two
+    scans could cut the files differently.
+    """
+    block = ["file_path", "file_block_start"]
+    scanned = stored(
+        spark.read.schema("value string, file_name string")
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            "file_name",
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("file_block_start"),
+            F.monotonically_increasing_id().alias("scan_order"),
+            F.col("value").alias("line"),
+        )
+    )
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = scanned.groupBy(*block).agg(F.min("scan_order").alias("first"), F.count(F.lit(1)).alias("lines"))
+    shifts = blocks.select(*block, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return scanned.join(shifts, block).select(
+        "file_name", (F.col("scan_order") + F.col("shift")).alias("line_no"), "line"
+    )
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path``, with its file.
 
