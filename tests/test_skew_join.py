@@ -1,69 +1,48 @@
-"""The skew-aware join gives the same rows as a plain join, hot keys or not."""
+"""Row-level joins stay right and spread out when a few keys hold most rows."""
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
 
-from tests.compare import spark_rows
+from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
-from tillroll.operators.relational import heavy_keys, skew_aware_join
-from tillroll.sources.feeds import FeedSet
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("min_rows", [1, 50, 10**9])
-def test_matches_plain_join(spark, how, min_rows):
-    feeds = FeedSet(spark, tables_dir("odd"))
-    sales = feeds.sales().select("transaction_id", "customer_id", "total_amount")
-    names = feeds.customers().select("customer_id", "customer_first_name")
-    want = Counter(spark_rows(sales.join(names, "customer_id", how).select("transaction_id", "customer_id", "total_amount", "customer_first_name")))
-    got = Counter(spark_rows(skew_aware_join(sales, names, "customer_id", how, max_keys=5, min_rows=min_rows)))
-    assert got == want
-
-
-def test_heavy_keys_are_bounded_and_ordered(spark):
-    sales = FeedSet(spark, tables_dir("sf0.01")).sales()
-    keys = heavy_keys(sales, "customer_id", max_keys=3, min_rows=1)
-    assert len(keys) == 3
-    counts = {r[0]: r[1] for r in spark_rows(sales.groupBy("customer_id").count()) if r[0] is not None}
-    assert counts[keys[0]] == max(counts.values())
-    assert heavy_keys(sales, "customer_id", max_keys=3, min_rows=10**9) == []
-
-
-def test_hot_rows_take_a_broadcast(spark):
-    feeds = FeedSet(spark, tables_dir("sf0.01"))
-    joined = skew_aware_join(feeds.sales(), feeds.customers(), "customer_id", "left", max_keys=5, min_rows=1)
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_hot_null_key_skips_the_join(spark, how):
-    feeds = FeedSet(spark, tables_dir("odd"))
-    sales = feeds.sales().select("transaction_id", "customer_id", "total_amount")
-    names = feeds.customers().select("customer_id", "customer_first_name")
-    some_id = sales.where("customer_id IS NOT NULL").first()["customer_id"]
-    want = Counter(spark_rows(sales.join(names, "customer_id", how).select("transaction_id", "customer_id", "total_amount", "customer_first_name")))
-    for hot in ([None], [None, some_id], [some_id, 12345]):
-        got = Counter(spark_rows(skew_aware_join(sales, names, "customer_id", how, hot=hot)))
-        assert got == want, hot
-
-
-def test_feed_hot_keys_are_bounded(spark):
-    feeds = FeedSet(spark, tables_dir("sf0.01"))
-    top = feeds.hot_keys("customer_id", max_keys=2, min_rows=1)
-    assert len(top) == 2
-    assert feeds.hot_keys("product_id", max_keys=2, min_rows=10**9) == []
-
-
-@pytest.mark.parametrize("hot", [["clearance"], ["clearance", None, "gift"]])
-def test_full_outer_with_hot_keys_matches_sql(spark, duck_odd, hot):
-    from tests.compare import assert_same_rows
-    from tillroll.jobs.keyed import TAG_NOTES_FULL_OUTER_SQL
-    from tillroll.operators.keyed import full_outer_by_key
-
-    feeds = FeedSet(spark, tables_dir("odd"))
-    joined = full_outer_by_key(feeds.tag_tallies(), feeds.tag_notes(), "tag", hot=hot).select("tag", "tally", "note")
-    assert_same_rows(joined, duck_odd, TAG_NOTES_FULL_OUTER_SQL)
+from tillroll.jobs import keyed, retail
+
+# small enough for the test tables to count as large and skewed
+LOW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "200",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.fixture
+def skewed(spark):
+    before = {k: spark.conf.get(k, None) for k in LOW_LIMITS}
+    for k, v in LOW_LIMITS.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_customers_and_products_are_split(skewed, duck_sf001):
+    enriched = retail.purchases_enriched(skewed, tables_dir("sf0.01"))
+    assert_same_rows(enriched, duck_sf001, retail.PURCHASES_ENRICHED_SQL)
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("skew=true") == 2
+
+
+@pytest.mark.parametrize("job,sql", [
+    (retail.purchases_with_customers, retail.PURCHASES_WITH_CUSTOMERS_SQL),
+    (retail.products_sales_full_outer, retail.PRODUCTS_SALES_FULL_OUTER_SQL),
+    (keyed.tag_notes_full_outer, keyed.TAG_NOTES_FULL_OUTER_SQL),
+], ids=["customers", "products", "tags"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_joins_match_sql(skewed, duck_sf001, duck_odd, job, sql, folder):
+    assert_same_rows(job(skewed, tables_dir(folder)), duck_sf001 if folder == "sf0.01" else duck_odd, sql)

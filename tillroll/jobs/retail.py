@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_bounds, within, year_bounds
-from tillroll.operators.relational import drop_refunded, skew_aware_join
+from tillroll.operators.relational import drop_refunded
 from tillroll.plans import reports
 from tillroll.session import database, ensure_database, output_path, stored
 from tillroll.sources import sinks
@@ -142,8 +142,7 @@ def unrefunded_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     names = feeds.customers().select("customer_id", "customer_first_name", "customer_last_name")
-    hot = feeds.hot_keys("customer_id")
-    return skew_aware_join(feeds.sales(), names, "customer_id", "inner", hot=hot).select(
+    return feeds.sales().join(names, "customer_id").select(
         "transaction_id", "customer_id", "customer_first_name", "customer_last_name", "sold_at", "total_amount"
     )
 
@@ -152,9 +151,10 @@ def purchases_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     names = feeds.customers().select("customer_id", "customer_first_name", "customer_last_name")
     kinds = feeds.products().select("product_id", "product_name", "product_type")
-    with_names = skew_aware_join(feeds.sales(), names, "customer_id", "left", hot=feeds.hot_keys("customer_id"))
     return (
-        skew_aware_join(with_names, kinds, "product_id", "left", hot=feeds.hot_keys("product_id"))
+        feeds.sales()
+        .join(names, "customer_id", "left")
+        .join(kinds, "product_id", "left")
         .select(
             "transaction_id",
             "customer_id",
@@ -173,14 +173,14 @@ def purchases_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def products_sales_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products FULL JOIN current sales on product id, both keys kept.
 
-    Built as ``sales LEFT JOIN products`` (best-selling products joined to a
-    broadcast of their own rows) plus the products no sale names.
+    Built as ``sales LEFT JOIN products`` plus the products no sale names:
+    adaptive execution cannot split a best seller in a full outer join.
     """
     feeds = FeedSet(spark, tables_dir)
     products = feeds.products().select("product_id", "product_name", "product_type")
     sales = feeds.sales().select("product_id", "transaction_id")
     listed = products.withColumn("_listed", F.lit(True))
-    with_product = skew_aware_join(sales, listed, "product_id", "left", hot=feeds.hot_keys("product_id")).select(
+    with_product = sales.join(listed, "product_id", "left").select(
         F.when(F.col("_listed"), F.col("product_id")).alias("product_id"),
         "product_name",
         "product_type",

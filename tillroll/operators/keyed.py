@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import skew_aware_join
 
 
 def count_by_key(df: DataFrame, key: str, out: str = "pair_count") -> DataFrame:
@@ -55,15 +54,14 @@ def lookup_key(df: DataFrame, key: str, value: str, wanted: str) -> DataFrame:
     return df.where(F.col(key) == F.lit(wanted)).select(value)
 
 
-def full_outer_by_key(left: DataFrame, right: DataFrame, key: str, hot: list | None = None) -> DataFrame:
+def full_outer_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join on ``key`` with one merged key column.
 
     Written as a left outer join plus the right rows whose key the left side
-    never has.  Hot left keys are joined to a broadcast of their own right
-    rows (a full outer join could neither broadcast nor be split), and the
-    anti join only ships the distinct left keys.  NULL keys never match.
+    never has, because hot keys of a full outer join can be neither broadcast
+    nor split.  The anti join only ships the distinct left keys.  NULL keys never match.
     """
-    matched = skew_aware_join(left, right, key, "left", hot=hot)
+    matched = left.join(right, key, "left")
     r = right.withColumnRenamed(key, "_rkey")
     left_keys = left.select(F.col(key).alias("_lkey")).where(F.col("_lkey").isNotNull()).distinct()
     unmatched = r.join(left_keys, r["_rkey"] == left_keys["_lkey"], "left_anti").withColumnRenamed("_rkey", key)

@@ -2,7 +2,7 @@
 
 The operators follow four rules that keep them fast on skewed data:
 aggregate before joining on a hot key; when every row needs its dimension
-row, split the hot keys out and broadcast only their rows; write "no match"
+row, write a plain join, whose hot keys adaptive execution splits; write "no match"
 as a ``left_anti`` join (Catalyst keeps ``left join ... IS NULL`` as an outer
 join); and rank the small table of distinct values rather than every row.
 """
@@ -102,63 +102,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
     return df.orderBy(*order).limit(k)
-
-
-def heavy_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 100_000) -> list:
-    """The most frequent values of ``key`` holding at least ``min_rows`` rows.
-
-    At most ``max_keys`` values come back, so the list (and anything built
-    from it) has a proven size bound; ``None`` stands for the NULL key when
-    that group is itself heavy.  The count is a partial aggregate and the cut
-    a distributed top-k.  Compute it from the cheapest table that has the key
-    (a one-column scan of a raw feed), since it only steers the plan.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys)
-    return [row[0] for row in top.select(key).collect()]
-
-
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "left",
-    hot: list | None = None,
-    max_keys: int = 1000,
-    min_rows: int = 100_000,
-) -> DataFrame:
-    """Join a fact table to a dimension on ``key`` when a few keys are hot.
-
-    ``hot`` lists the heavy keys (see ``heavy_keys``; computed from ``big``
-    when not given).  With no heavy key this is a plain join.  Otherwise rows
-    of the heavy keys are joined to a broadcast of just those keys' dimension
-    rows, so a key holding a third of the fact rows is spread over every task
-    that reads it instead of one shuffle partition; the other rows take an
-    ordinary shuffle join.  A heavy NULL key skips the join, as NULL matches
-    nothing.  ``small`` should have one row per key, which bounds the
-    broadcast by the length of ``hot``.  ``how`` is ``"left"`` or ``"inner"``.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError(f"how must be 'left' or 'inner', got {how!r}")
-    if hot is None:
-        hot = heavy_keys(big, key, max_keys, min_rows)
-    extra = [c for c in small.columns if c != key]
-    out_cols = [*big.columns, *[c for c in extra if c not in big.columns]]
-    if not hot:
-        return big.join(small, key, how).select(*out_cols)
-    k = F.col(key)
-    values = [v for v in hot if v is not None]
-    null_is_hot = len(values) < len(hot)
-    is_hot = k.isin(values) if values else F.lit(False)
-    parts = []
-    if values:
-        parts.append(big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how))
-    cold = big.where(~is_hot & k.isNotNull()) if null_is_hot else big.where(~is_hot | k.isNull())
-    parts.append(cold.join(small, key, how))
-    if null_is_hot and how == "left":
-        types = {f.name: f.dataType for f in small.schema.fields}
-        parts.append(big.where(k.isNull()).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in extra]))
-    result = parts[0].select(*out_cols)
-    for part in parts[1:]:
-        result = result.unionByName(part.select(*out_cols))
-    return result

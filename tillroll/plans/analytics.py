@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import seconds_between
 from tillroll.functions.parsing import parse_money, parse_sale_time
-from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale, skew_aware_join
+from tillroll.operators.relational import dense_rank_desc, drop_refunded, refund_totals_per_sale
 from tillroll.sources.feeds import load_purchases
 
 
@@ -186,21 +186,15 @@ def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def approx_amount_quantiles_by_type(
-    sales: DataFrame, products: DataFrame, accuracy: int = 10000, hot_products: list | None = None
-) -> DataFrame:
+def approx_amount_quantiles_by_type(sales: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of sale amount per product type.
 
     ``percentile_approx`` keeps a bounded sketch per group and per task, so a
     hot type costs no more memory than a rare one; each answer is an amount
     that occurs in the group.
     """
-    typed = skew_aware_join(
-        sales.where(F.col("total_amount").isNotNull()).select("product_id", "total_amount"),
-        products.select("product_id", "product_type"),
-        "product_id",
-        hot=hot_products,
-    )
+    priced = sales.where(F.col("total_amount").isNotNull()).select("product_id", "total_amount")
+    typed = priced.join(products.select("product_id", "product_type"), "product_id", "left")
     q = F.percentile_approx("total_amount", [0.5, 0.9], accuracy)
     return typed.groupBy("product_type").agg(q.alias("_q")).select(
         "product_type",
@@ -250,7 +244,6 @@ def refund_delay_by_type(
     unique_refunds: DataFrame,
     products: DataFrame,
     late_days: int = 30,
-    hot_products: list | None = None,
 ) -> DataFrame:
     """Per product type: refunds of current sales and how long after the sale they came.
 
@@ -263,9 +256,8 @@ def refund_delay_by_type(
     r = unique_refunds.where(F.col("original_transaction_id").isNotNull()).select(
         F.col("original_transaction_id").alias("transaction_id"), "refunded_at"
     )
-    linked = skew_aware_join(
-        r.join(s, "transaction_id", "inner"), products.select("product_id", "product_type"), "product_id", hot=hot_products
-    )
+    types = products.select("product_id", "product_type")
+    linked = r.join(s, "transaction_id", "inner").join(types, "product_id", "left")
     delay = seconds_between("sold_at", "refunded_at").cast("double") / F.lit(86400.0)
     timed = linked.withColumn("_delay", F.when(F.col("refunded_at").isNotNull() & F.col("sold_at").isNotNull(), delay))
     return timed.groupBy("product_type").agg(
@@ -276,23 +268,24 @@ def refund_delay_by_type(
     )
 
 
-def discounted_sales_by_product(sales: DataFrame, products: DataFrame, hot_products: list | None = None) -> DataFrame:
+def discounted_sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: priced sales, those below list price times quantity, and the discount given.
 
     Only sales with a parsed amount, a quantity of at least one and a known
-    list price count.
+    list price count.  Equal sales of a product are counted before the join, so
+    a best seller brings one row per amount and quantity.
     """
     priced = sales.where(
         F.col("total_amount").isNotNull() & (F.col("total_quantity") >= 1) & F.col("product_id").isNotNull()
-    ).select("product_id", "total_amount", "total_quantity")
+    ).groupBy("product_id", "total_amount", "total_quantity").agg(F.count(F.lit(1)).alias("sales"))
     list_prices = products.where(F.col("product_price").isNotNull()).select("product_id", "product_price")
-    rows = skew_aware_join(priced, list_prices, "product_id", "inner", hot=hot_products)
+    rows = priced.join(list_prices, "product_id")
     full = F.col("product_price") * F.col("total_quantity")
     below = F.col("total_amount") < full
     return rows.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("sale_count"),
-        F.count(F.when(below, 1)).alias("discounted_count"),
-        F.coalesce(F.sum(F.when(below, full - F.col("total_amount"))).cast("decimal(28,2)"), _zero_money()).alias(
+        F.sum("sales").alias("sale_count"),
+        F.sum(F.when(below, F.col("sales")).otherwise(0)).alias("discounted_count"),
+        F.coalesce(F.sum(F.when(below, (full - F.col("total_amount")) * F.col("sales"))).cast("decimal(28,2)"), _zero_money()).alias(
             "discount_amount"
         ),
     )

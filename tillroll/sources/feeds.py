@@ -210,41 +210,6 @@ class FeedSet:
     def unique_refunds(self) -> DataFrame:
         return distinct_refunds(self.refunds())
 
-    HOT_KEY_COLUMNS = ("customer_id", "product_id")
-
-    def hot_keys(self, column: str, max_keys: int = 1000, min_rows: int = 100_000) -> list:
-        """Heavy ``customer_id`` or ``product_id`` values of the purchase feed.
-
-        Both columns are counted in one job over a two-column scan (partial
-        aggregates, then a top-k per column), once per feed set.  The lists
-        only steer joins (see ``operators.relational.skew_aware_join``), so a
-        raw count that includes repeated rows is good enough.
-        """
-        if column not in self.HOT_KEY_COLUMNS:
-            raise ValueError(f"hot keys are kept for {self.HOT_KEY_COLUMNS}, not {column!r}")
-        cache = self.__dict__.setdefault("_hot", {})
-        if (max_keys, min_rows) not in cache:
-            cache[(max_keys, min_rows)] = self._count_hot_keys(max_keys, min_rows)
-        return cache[(max_keys, min_rows)].get(column, [])
-
-    def _count_hot_keys(self, max_keys: int, min_rows: int) -> dict:
-        stacked = self.raw_purchases().select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("value")) for c in self.HOT_KEY_COLUMNS])
-            ).alias("k")
-        )
-        counts = stacked.groupBy("k.col", "k.value").agg(F.count(F.lit(1)).alias("rows"))
-        heaviest = Window.partitionBy("col").orderBy(F.col("rows").desc(), F.col("value"))
-        top = (
-            counts.where(F.col("rows") >= min_rows)
-            .withColumn("_rank", F.row_number().over(heaviest))
-            .where(F.col("_rank") <= max_keys)
-        )
-        found: dict = {}
-        for row in top.select("col", "value").collect():
-            found.setdefault(row["col"], []).append(row["value"])
-        return found
-
 
 # ---- the same readings in SQL, for DuckDB over the stored feeds -------------
 # Each constant is one SELECT over the feeds registered as views under their
