@@ -40,7 +40,7 @@ def publish_purchases_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     """
     db = ensure_database(spark, database(spark))
     name = f"{db}.sales_by_month"
-    sales = with_sale_month(FeedSet(spark, tables_dir).sales())
+    sales = with_sale_month(FeedSet(spark, tables_dir).sales_from_feed())
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = sales.repartitionByRange(slices, "sale_year", "sale_month", "transaction_id")
     sinks.publish_table(clustered, name, output_path(spark, "tables", "sales_by_month"), ["sale_year", "sale_month"])
