@@ -64,6 +64,17 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_duplicates_are_dropped_where_each_reading_orders_rows_anew(spark):
+    def shuffled(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(pa.array(np.random.default_rng().permutation(len(rows)))).to_batches(max_chunksize=len(rows))
+
+    texts = [" ".join(f"t{k}w{n}" for n in range(20)) for k in range(40)]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts + texts[:20]], "text string").coalesce(1)
+    kept = near_duplicates.drop_near_duplicates(rows.mapInArrow(shuffled, rows.schema))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_quality_measures_equal_brute_force(docs):
     def brute(text):
         words, places, covered = re.findall(r"[^\x20\x09-\x0D]+", text or ""), {}, set()

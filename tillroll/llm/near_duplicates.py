@@ -294,9 +294,10 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """One row of each group of near duplicates, columns unchanged.
 
-    Rows are told apart by their place in ``docs``, which must be a table read from files.
+    Rows are numbered to tell them apart.  The numbered rows are stored first: two readings of
+    ``docs`` could number them differently.
     """
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    placed = stored(docs.withColumn("_place", F.monotonically_increasing_id()))
     dropped = near_duplicates(placed, "_place", text_col).where(~F.col("kept")).select("_place")
     return placed.join(stored(dropped), "_place", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
