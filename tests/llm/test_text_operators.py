@@ -115,6 +115,21 @@ def test_benchmark_items_are_found_when_edited(spark, docs):
     assert benchmark_decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_edited_copies_only(spark):
+    def edited(words, step):
+        return " ".join(w if k % step else "changed" for k, w in enumerate(words, 1))
+
+    # made up for the test: of the first item only an edited copy exists, of the second also an exact one
+    one, two, three = ([f"{name}{k}" for k in range(30)] for name in ("one", "two", "three"))
+    added = " ".join(w + " added" * (k % 2) for k, w in enumerate(three))
+    texts = ["start " + edited(one, 6), " ".join(two) + " between " * 50 + edited(two, 5), edited(two, 4), added, edited(one, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate((one, two, three))], "item_id long, text string")
+    got = benchmark_decontamination.find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.score) for r in got) == [(0, 0, 21), (1, 1, 19), (1, 1, 30), (2, 1, 16), (3, 2, 16)]
+    assert [r.doc_id for r in benchmark_decontamination.drop_leaks(docs, items).collect()] == [4]
+
+
 def test_mix_meets_its_targets(docs):
     sized, plan = source_mixing.mixing_plan(docs)
     targets = {r.source: (r.source_size, r.target) for r in plan.collect()}

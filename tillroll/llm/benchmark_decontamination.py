@@ -1,10 +1,11 @@
 """Finds benchmark items inside training documents, also where they were edited.
 
-1. The word triples of all items are counted over all documents.
-2. In every run of four triples of an item, the rarest one is a seed.  Six unchanged words in a
-   row thus always hold a seed, however common the passage is, and seeds rarely occur by chance.
-3. Where a document has a seed, Smith-Waterman alignment of words scores the whole item against
-   the text around it: +1 for an equal word, -1 for a changed, missing or added one.
+1. The word pairs of all items are counted over all documents.
+2. Smith-Waterman alignment of words scores an item against a text: +1 for an equal word, -1 for a
+   changed, missing or added one.  Each gap between runs of equal words costs a point, so a score of s
+   takes at least s - 1 pairs of the item.  A text with that many misses some pairs, but never all of
+   the rarest (words - s + 1): these are the seeds.  Edits cannot hide an item, and seeds are rare.
+3. An item is aligned where a document has a seed and enough of the other pairs around it.
 
 An item is found where the score reaches half of its words, or 25 for long items.  Items of fewer
 than six words are too common to count as leaks and are never found.  Null texts have no words.
@@ -25,9 +26,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import window_hashes, word_hashes
 
-SEED_WORDS = 3
-SEED_RUN = 4
-LEAST_WORDS = SEED_WORDS + SEED_RUN - 1
+SEED_WORDS = 2
+LEAST_WORDS = 6
 ENOUGH_WORDS = 25
 BLOCK_WORDS = 4_000_000
 MATCHES = "item_id {kind}, score long, item_words long, first_word long, last_word long"
@@ -58,6 +58,7 @@ class Items:
 
     ids: list
     words: list[np.ndarray]
+    windows: list[np.ndarray]
     seeds: HashIndex
     seed_items: np.ndarray
     seed_places: np.ndarray
@@ -79,12 +80,19 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def least_score(n_words: int) -> int:
+    """The score from which an item of so many words counts as found."""
+    return max(LEAST_WORDS, min((n_words + 1) // 2, ENOUGH_WORDS))
+
+
 def rare_seeds(counts: np.ndarray) -> np.ndarray:
-    """Places of the rarest window in each run of ``SEED_RUN``; the last of equally rare ones."""
-    if len(counts) <= SEED_RUN:
-        return np.array([len(counts) - 1 - counts[::-1].argmin()]) if len(counts) else np.zeros(0, int)
-    runs = np.lib.stride_tricks.sliding_window_view(counts, SEED_RUN)
-    return np.unique(np.arange(len(runs)) + SEED_RUN - 1 - runs[:, ::-1].argmin(axis=1))
+    """Places of the rarest windows, of which a text that holds the item has at least one.
+
+    Windows that occur nowhere are among the rarest, but cannot be met.
+    """
+    n_words = len(counts) + SEED_WORDS - 1
+    rarest = np.argsort(counts, kind="stable")[: n_words - least_score(n_words) + 1]
+    return np.sort(rarest[counts[rarest] > 0])
 
 
 def _count_windows(index):
@@ -145,6 +153,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, text_col: str) -> Iterator[It
         yield Items(
             ids,
             words,
+            windows,
             seeds,
             np.repeat(np.arange(len(words)), [len(p) for p in places])[order],
             np.concatenate(places)[order],
@@ -165,19 +174,32 @@ def _found(items: Items, text: np.ndarray, places: np.ndarray, members: np.ndarr
     at = 0
     while at < len(item):
         words = items.words[item[at]]
-        slack = 4 + len(words) // 4
+        slack = len(words) - least_score(len(words))
         stop = at + 1
-        while stop < len(item) and item[stop] == item[at] and begin[stop] - begin[stop - 1] <= slack:
+        while stop < len(item) and item[stop] == item[at] and begin[stop] - begin[stop - 1] <= len(words) + 2 * slack:
             stop += 1
-        low = max(0, begin[at] - slack)
-        window = text[low : begin[stop - 1] + len(words) + slack]
-        score, item_end, text_end = align(words, window)
-        if score >= max(LEAST_WORDS, min(len(words) / 2, ENOUGH_WORDS)):
-            _, _, length = align(words[:item_end][::-1], window[:text_end][::-1])
-            yield items.ids[item[at]], score, len(words), low + text_end - length, low + text_end - 1
+        part = max(0, begin[at] - slack), min(len(text), begin[stop - 1] + len(words) + slack)
+        for score, first, last in _places(words, items.windows[item[at]], text, *part):
+            yield items.ids[item[at]], score, len(words), first, last
         at = stop
 
 
+def _places(words: np.ndarray, windows: np.ndarray, text: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """Score, first and last word of each place between two words of a text that holds the item."""
+    least, parts = least_score(len(words)), [(low, high)]
+    while parts:
+        low, high = parts.pop()
+        part = text[low:high]
+        if np.isin(windows, window_hashes(part, SEED_WORDS)).sum() < least - 1:
+            continue
+        score, item_end, text_end = align(words, part)
+        if score >= least:
+            _, _, length = align(words[:item_end][::-1], part[:text_end][::-1])
+            first, end = low + text_end - length, low + text_end
+            yield score, first, end - 1
+            parts += [(low, first), (end, high)]
+
+
 def _matches(items: Items, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
     """(row, match) for each item found in a batch of texts."""
     for first in range(0, len(texts), 256):
