@@ -177,6 +177,14 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.coverage, r.first_word, r.last_word) for r in got] == [(1, "MIT", 1.0, 120, 124)]
 
 
+def test_short_notices_are_found_after_any_words():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    for k in range(50):
+        text = f"word{k} other{k} All rights reserved. more{k} words{k}"  # made up for the test
+        words, _ = license_scan.word_hashes(pa.array([text]), license_scan.PUNCTUATION)
+        assert list(index.licenses(words)) == [("LicenseRef-all-rights-reserved", 1.0, 2, 4)]
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(3, "u", "<p>a</p>"), (1, None, "<p>a</p>"), (2, "a b\r\n", None), (4, "u", ""), (None, "u", "é" * 100_000)]
     pages = saved(spark, scratch, rows, "page_id long, url string, html string", "pages")

@@ -1,10 +1,10 @@
 """Finds license texts and notices in documents.
 
 1. Templates and documents are cut into words at everything but letters and digits; case does not count.
-2. Winnowing keeps the smallest of every three neighbouring word triples as a fingerprint, so five
-   equal words in a row always share one.  The templates' fingerprints form an inverted index.
-3. A document's fingerprints found there name a template and a diagonal.  Alignment in a band around
-   that diagonal tells which words of the template the document has, and where.
+2. The word triples of the templates form an inverted index.  Every triple of a document is looked up,
+   so three equal words in a row are enough to find a template, however short it is.
+3. A triple found there names a template and a diagonal.  Alignment in a band around that diagonal
+   tells which words of the template the document has, and where.
 
 A license is reported where ``LEAST_COVERAGE`` of a template's words are found; of templates that
 overlap in a document, the best covered one counts, then the longer one.  Null texts hold none.
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.words import PUNCTUATION, window_hashes, word_hashes
 
 TRIPLE = 3
-RUN = 3
 LEAST_COVERAGE = 0.8
 
 #: Public license notices by SPDX identifier.
@@ -68,20 +67,10 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
 
-def winnow(triples: np.ndarray) -> np.ndarray:
-    """Places of fingerprints: the smallest hash of every ``RUN`` neighbours, all of them in a tie."""
-    if len(triples) <= RUN:
-        return np.flatnonzero(triples == triples.min()) if len(triples) else np.zeros(0, int)
-    smallest = np.lib.stride_tricks.sliding_window_view(triples, RUN).min(axis=1)
-    chosen = np.zeros(len(triples), dtype=bool)
-    for k in range(RUN):
-        chosen[k : k + len(smallest)] |= triples[k : k + len(smallest)] == smallest
-    return np.flatnonzero(chosen)
-
-
 def banded_matches(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> list[tuple[int, int]]:
     """Pairs (template word, text word) of the longest common subsequence that stays within the band.
 
@@ -113,29 +102,29 @@ def banded_matches(template: np.ndarray, text: np.ndarray, diagonal: int, band:
 
 
 class TemplateIndex:
-    """The templates' words, and the places of their fingerprints sorted by hash."""
+    """The templates' words, and the places of their triples sorted by hash."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         hashes, firsts = word_hashes(pa.array([text for _, text in templates], pa.string()), PUNCTUATION)
         self.names = [name for name, _ in templates]
         self.words = [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
         triples = [window_hashes(words, TRIPLE) for words in self.words]
-        places = [winnow(t) for t in triples]
-        marks = np.concatenate([t[p] for t, p in zip(triples, places)])
+        marks = np.concatenate(triples)
         order = np.argsort(marks, kind="stable")
         self.marks = marks[order]
-        self.template = np.repeat(np.arange(len(places)), [len(p) for p in places])[order]
-        self.place = np.concatenate(places)[order]
+        self.template = np.repeat(np.arange(len(triples)), [len(t) for t in triples])[order]
+        self.place = np.concatenate([np.arange(len(t)) for t in triples])[order]
 
     def candidates(self, text: np.ndarray) -> set[tuple[int, int]]:
         """(template, diagonal) pairs; diagonals within a band of each other count once."""
         triples = window_hashes(text, TRIPLE)
-        places = winnow(triples)
-        left = np.searchsorted(self.marks, triples[places], side="left")
+        left = np.searchsorted(self.marks, triples, side="left")
+        places = np.flatnonzero(self.marks[np.minimum(left, len(self.marks) - 1)] == triples)
+        left = left[places]
         right = np.searchsorted(self.marks, triples[places], side="right")
         hits = sorted(
             (int(self.template[entry]), int(place - self.place[entry]))
-            for place, a, b in zip(places[right > left], left[right > left], right[right > left])
+            for place, a, b in zip(places, left, right)
             for entry in range(a, b)
         )
         return {hit for k, hit in enumerate(hits) if not k or hits[k - 1][0] != hit[0] or hit[1] - hits[k - 1][1] > 1}
