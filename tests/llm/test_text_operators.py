@@ -211,3 +211,8 @@ def test_main_text():
     assert main_text.main_text(page) == f"Head\n\n{long}\n\na&b c d"
     assert main_text.main_text(f"<h2>Head</h2><p>{long}</p><div><a href=x>links</a></div><p>tail") == f"Head\n\n{long}"
     assert main_text.main_text(None) == ""
+
+
+def test_link_blocks_do_not_drop_undecided_text():
+    page = "<p>Kaksi munaa</p><div><a href=x>links and more links</a></div><p>Sekoita hyvin</p>"
+    assert main_text.main_text(page) == "Kaksi munaa\n\nSekoita hyvin"

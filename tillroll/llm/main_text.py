@@ -6,7 +6,8 @@ forms, adverts, notices and reader comments are dropped.  The rest is labelled i
 1. A long block with many stop words is main text.  Outside an ``article`` or ``main`` element, a block
    with many links is not.  Everything else is undecided.
 2. Undecided blocks take the label of the nearest decided block, the following one in a tie.  An
-   article's blocks look only at each other.  Where nothing is decided, all blocks are main text.
+   article's blocks look only at each other.  Where no block is decided as main text, all undecided
+   ones are.
    On a page with an article, undecided blocks outside it are dropped.
 
 A null page has no text.  Pages may be cut off or leave tags open.
@@ -139,10 +140,13 @@ def decide(text: str, linked: int, inside: bool) -> bool | None:
 
 
 def settle(labels: list[bool | None]) -> list[bool]:
-    """Gives undecided blocks the label of the nearest decided one, the following one in a tie."""
+    """Gives undecided blocks the label of the nearest decided one, the following one in a tie.
+
+    Without any main text to be near to, all of them are main text.
+    """
+    if True not in labels:
+        return [label is None for label in labels]
     decided = [k for k, label in enumerate(labels) if label is not None]
-    if not decided:
-        return [True] * len(labels)
     out, after = [], 0
     for k in range(len(labels)):
         while after < len(decided) - 1 and decided[after] < k:
