@@ -216,3 +216,13 @@ def test_main_text():
 def test_link_blocks_do_not_drop_undecided_text():
     page = "<p>Kaksi munaa</p><div><a href=x>links and more links</a></div><p>Sekoita hyvin</p>"
     assert main_text.main_text(page) == "Kaksi munaa\n\nSekoita hyvin"
+
+
+def test_articles_in_marked_wrappers_are_kept():
+    long = "The cat is in the house and it was on the mat with a hat for the day, so they say."
+    comments = f"<div id=comments><article>{long} No!</article></div>"
+    article = f"<article><p>{long}<span class=ad>buy</span><div class=share>share</div></article>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-comments"):
+        assert main_text.main_text(f"<p>Site</p><div class='{name}'>{article}{comments}<div>more</div></div>") == long
+    assert main_text.main_text(article + comments) == long
+    assert main_text.main_text(f"<p>{long}</p><div class=related><article>Read this</article></div>") == long

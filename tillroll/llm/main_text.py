@@ -1,7 +1,9 @@
 """The main text of web pages.
 
 A page is cut into blocks at block-level tags.  Blocks inside menus, headers, footers, sidebars,
-forms, adverts, notices and reader comments are dropped.  The rest is labelled in two passes:
+forms, adverts, notices and reader comments are dropped.  Names like ``has-sidebar`` also mark wrappers
+around a whole page, so an article inside an element marked by name only is kept where the page has no
+other article and less main text outside.  The rest is labelled in two passes:
 
 1. A long block with many stop words is main text.  Outside an ``article`` or ``main`` element, a block
    with many links is not.  Everything else is undecided.
@@ -65,13 +67,13 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Blocks:
-    """Collects the blocks of one page: text, linked characters, and whether it lies in an article."""
+    """Collects the blocks of one page: text, linked characters, whether it lies in an article, and marks around it."""
 
     def __init__(self) -> None:
-        self.done: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []  # elements, and whether they are no part of the article
+        self.done: list[tuple[str, int, bool, int]] = []
+        self.open: list[tuple[str, bool, bool]] = []  # elements, whether they are dropped, and whether only marked
         self.parts: list[str] = []
-        self.linked = self.dropped = self.articles = self.links = 0
+        self.linked = self.dropped = self.marks = self.articles = self.links = 0
 
     def text(self, text: str) -> None:
         if not self.dropped:
@@ -81,7 +83,7 @@ class _Blocks:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.done.append((text, self.linked, self.articles > 0))
+            self.done.append((text, self.linked, self.articles > 0, self.marks))
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -95,20 +97,25 @@ class _Blocks:
             return
         marked = any(MARKS.search(a or b or c) for a, b, c in _ATTRIBUTE.findall(attributes)) if attributes else False
         marked = marked and tag not in ("html", "body", "article", "main")
-        drop = tag in ASIDE or marked or (tag == "header" and not self.articles)
-        self.open.append((tag, drop))
+        drop = tag in ASIDE or (marked and tag not in BLOCKS) or (tag == "header" and not self.articles)
+        marked = marked and not drop
+        self.open.append((tag, drop, marked))
         self.dropped += drop
+        self.marks += marked
         self.articles += tag in ARTICLE
         self.links += tag == "a"
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        if not any(name == tag for name, _ in self.open):
+        if not any(name == tag for name, _, _ in self.open):
             return
         while self.open:
-            name, drop = self.open.pop()
+            name, drop, marked = self.open.pop()
+            if marked:
+                self.end_block()
             self.dropped -= drop
+            self.marks -= marked
             self.articles -= name in ARTICLE
             self.links -= name == "a"
             if name == tag:
@@ -126,7 +133,17 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
             (found.close if token[2] else lambda tag: found.start(tag, token[4]))(token[3].lower())
     found.text(page[at:])
     found.end_block()
-    return found.done
+    return unwrapped(found.done)
+
+
+def unwrapped(found: list[tuple[str, int, bool, int]]) -> list[tuple[str, int, bool]]:
+    """The blocks outside marked elements, and the article if such an element wraps it."""
+    wraps = min((marks for _, _, inside, marks in found if inside), default=0)
+    if wraps:
+        wrapped = sum(len(text) for text, _, inside, marks in found if inside and marks == wraps)
+        outside = sum(len(text) for text, linked, inside, marks in found if not marks and decide(text, linked, inside))
+        wraps *= wrapped > outside
+    return [block[:3] for block in found if not block[3] or (block[2] and block[3] == wraps)]
 
 
 def decide(text: str, linked: int, inside: bool) -> bool | None:
