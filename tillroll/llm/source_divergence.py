@@ -36,6 +36,7 @@ TOP_TERMS = 200
 BLOCK_TERMS = 4096  # terms in one matrix at most
 BLOCK_LEVELS = 1024  # indicator columns beyond one for each source before a block is halved
 SLAB_SOURCES = 256  # sources whose divergences are summed at a time
+SLOT_ROWS = 250_000  # (source, term) rows of a language that one task compares, about
 
 _NO_LETTER = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 
@@ -47,7 +48,7 @@ _COUNTS = pa.schema(
 def _term_counts(batches) -> Iterator[pa.RecordBatch]:
     """For rows (lang, source, text): occurrences and documents of each term in each group of a piece."""
     for whole in batches:
-        for batch in pieces(whole, 2):
+        for batch in pieces(whole, 2, 4 << 20):
             terms, distinct, firsts = word_codes(batch.column(2), _NO_LETTER, LOWER)
             if not len(terms):
                 continue
@@ -213,7 +214,7 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     )
 
     # every slot of a language's terms meets all its sources
-    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = kept.count() // SLOT_ROWS + 1
     entries = priced.select(
         "lang", F.pmod(F.xxhash64("term"), F.lit(slots)).cast("int").alias("slot"), "total", "term", "source", "price"
     )
