@@ -11,7 +11,7 @@ The tree of a whole corpus fits nowhere, so it is cut at its top:
    others mark theirs.
 3. A document's marks join into its maximal repeated spans, and these words are removed.
 
-A passage that very many documents share is decided mostly before the shuffle: of the equal suffixes in a
+Leaves, marks and texts travel as compressed packets of many documents, not as rows.  A passage that very many documents share is decided mostly before the shuffle: of the equal suffixes in a
 piece of text only the earliest is sent on.
 
 Documents are ordered by id, null first, then by a hash of the text.  Rows equal in id and text count as one
@@ -20,23 +20,25 @@ document and get the same result.  Texts shorter than ``least_words``, empty or
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.word_codes import word_codes, word_digests
-from tillroll.llm.words import pieces, text_bytes, window_hashes, word_spans
+from tillroll.llm.words import mix, pieces, text_bytes, window_hashes, word_spans
 
 SHORT_PREFIX = 4
 CELLS_LOG2 = 14
 GROUP_SUFFIXES = 4_000_000  # a group takes about 100 MB in its task
 
 _NO_ID = -(1 << 63)  # sorts first
-_LEAVES = "grp int, ids binary, ties binary, counts binary, starts binary, paths binary"
-_MARKS = "id long, tie long, starts binary"
+_LEAVES = "part int, places binary, paths binary"
+_PACKETS = "part int, places binary, texts binary"
 
 
 def _suffixes(texts: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
@@ -67,19 +69,33 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])), len(values)) if len(values) else np.zeros(1, int)
 
 
+def _packed(ids: np.ndarray, ties: np.ndarray, document: np.ndarray, start: np.ndarray) -> bytes:
+    """Word positions in documents, which come in runs."""
+    at = _runs(document)
+    own = document[at[:-1]]
+    steps = np.diff(start, prepend=0).astype(np.int32)
+    parts = (np.array([len(own)]), np.diff(ids[own], prepend=0), ties[own], np.diff(at).astype(np.uint32), steps)
+    return zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
+
+
+def _unpacked(packet: bytes) -> tuple[np.ndarray, ...]:
+    """The ids and ties of the documents, how many positions each has, and the positions."""
+    data = zstandard.decompress(packet)
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    counts = np.frombuffer(data, np.uint32, n, 8 + 16 * n)
+    steps = np.frombuffer(data, np.int32, offset=8 + 20 * n)
+    return np.cumsum(np.frombuffer(data, np.int64, n, 8)), np.frombuffer(data, np.int64, n, 8 + 8 * n), counts, np.cumsum(steps)
+
+
+def _row(part: int, places: bytes, other: bytes | None, name: str) -> pa.RecordBatch:
+    values = [pa.array([part], pa.int32()), pa.array([places], pa.binary()), pa.array([other], pa.binary())]
+    return pa.RecordBatch.from_arrays(values, names=["part", "places", name])
+
+
 def _leaves(first_group: np.ndarray, n_groups: np.ndarray, least_words: int):
-    """The suffixes of each piece by group; leaves without paths are repeats already decided."""
+    """The suffixes of each piece by group; those without paths are repeats already decided."""
     most = int((first_group + n_groups).max())
 
-    def row(group, ids, ties, document, start, path):
-        at = _runs(document)
-        own = document[at[:-1]]
-        values = (ids[own], ties[own], np.diff(at).astype(np.uint32), start.astype(np.uint32), path)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([group], pa.int32()), *[pa.array([v.tobytes()], pa.binary()) for v in values]],
-            names=["grp", "ids", "ties", "counts", "starts", "paths"],
-        )
-
     def run(batches) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, 2):
@@ -95,7 +111,7 @@ def _leaves(first_group: np.ndarray, n_groups: np.ndarray, least_words: int):
                 ahead[by_path[_runs(path[by_path])[:-1]]] = True
                 again = np.flatnonzero(~ahead)
                 if len(again):
-                    yield row(int(ids[0] % most), ids, ties, document[again], start[again], path[:0])
+                    yield _row(int(ids[0] % most), _packed(ids, ties, document[again], start[again]), None, "paths")
                 sent = np.flatnonzero(ahead)
                 group = first_group[cell[sent]] + (path[sent] % n_groups[cell[sent]].astype(np.uint64)).astype(np.int64)
                 by_group = np.argsort(group, kind="stable")
@@ -103,60 +119,82 @@ def _leaves(first_group: np.ndarray, n_groups: np.ndarray, least_words: int):
                 at = _runs(group)
                 for a, b in zip(at[:-1], at[1:]):
                     some = sent[a:b]
-                    yield row(int(group[a]), ids, ties, document[some], start[some], path[some])
+                    yield _row(int(group[a]), _packed(ids, ties, document[some], start[some]), path[some].tobytes(), "paths")
 
     return run
 
 
-def _marked(ids: np.ndarray, ties: np.ndarray, document: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its repeated starts; documents come in runs."""
-    at = _runs(document)
-    own = document[at[:-1]]
-    starts = pa.Array.from_buffers(
-        pa.large_binary(), len(own), [None, pa.py_buffer(at * 4), pa.py_buffer(start.astype(np.uint32))]
-    )
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[own]), pa.array(ties[own]), starts.cast(pa.binary())], names=["id", "tie", "starts"]
-    )
+def _part(ids: np.ndarray, ties: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which a document meets its marks."""
+    return (mix(mix(ids.view(np.uint64)) ^ ties.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
-def _repeats(batches) -> Iterator[pa.RecordBatch]:
+def _repeats(parts: int):
     """Marks for all leaves of a group but the earliest below each deep node."""
-    held: list[tuple[np.ndarray, ...]] = []
-    kinds = (np.int64, np.int64, np.uint32, np.uint32, np.uint64)
-    for batch in batches:
-        for row in zip(*batch.columns[1:]):
-            ids, ties, counts, starts, paths = (np.frombuffer(v.as_buffer(), dtype=k) for v, k in zip(row, kinds))
-            if len(paths):
-                held.append((ids, ties, counts, starts, paths))
-            else:
-                yield _marked(ids, ties, np.repeat(np.arange(len(ids)), counts), starts)
-    if not held:
-        return
-    ids, ties, counts, starts, paths = (np.concatenate(parts) for parts in zip(*held))
-    held.clear()
-    order = np.lexsort((ties, ids))
-    rank = np.empty(len(ids), dtype=np.int64)
-    rank[order] = np.cumsum(np.append(0, (np.diff(ids[order]) != 0) | (np.diff(ties[order]) != 0)))
-    place = np.repeat(rank, counts) << 32 | starts
-    by_path = np.argsort(paths)
-    at = _runs(paths[by_path])
-    place = place[by_path]
-    later = np.sort(place[place > np.repeat(np.minimum.reduceat(place, at[:-1]), np.diff(at))])
-    if len(later):
-        distinct = order[np.searchsorted(rank[order], np.arange(rank.max() + 1))]
-        yield _marked(ids[distinct], ties[distinct], later >> 32, later & 0xFFFFFFFF)
-
-
-def _kept(texts: pa.Array, marks: pa.Array, least_words: int) -> list[pa.Array]:
+
+    def marked(ids, ties, document, start) -> Iterator[pa.RecordBatch]:
+        part = _part(ids, ties, parts)[document]
+        order = np.argsort(part, kind="stable")
+        at = _runs(part[order])
+        for a, b in zip(at[:-1], at[1:]):
+            some = order[a:b]
+            yield _row(int(part[some[0]]), _packed(ids, ties, document[some], start[some]), None, "texts")
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for places, paths in zip(batch.column(1), batch.column(2)):
+                ids, ties, counts, starts = _unpacked(places.as_buffer())
+                if paths.is_valid:
+                    held.append((ids, ties, counts, starts.astype(np.uint32), np.frombuffer(paths.as_buffer(), np.uint64)))
+                else:
+                    yield from marked(ids, ties, np.repeat(np.arange(len(ids)), counts), starts)
+        if not held:
+            return
+        ids, ties, counts, starts, paths = (np.concatenate(values) for values in zip(*held))
+        held.clear()
+        order = np.lexsort((ties, ids))
+        new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(ties[order]) != 0))
+        rank = np.empty(len(ids), dtype=np.int64)
+        rank[order] = np.cumsum(new) - 1
+        place = np.repeat(rank, counts) << 32 | starts
+        by_path = np.argsort(paths)
+        at = _runs(paths[by_path])
+        place = place[by_path]
+        later = np.sort(place[place > np.repeat(np.minimum.reduceat(place, at[:-1]), np.diff(at))])
+        yield from marked(ids[order[new]], ties[order[new]], later >> 32, later & 0xFFFFFFFF)
+
+    return run
+
+
+def _text_packets(parts: int):
+    """The texts of each piece by the part that gathers their marks."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pieces(whole, 2):
+                ids, ties = (batch.column(k).to_numpy() for k in (0, 1))
+                part = _part(ids, ties, parts)
+                order = np.argsort(part, kind="stable")
+                at = _runs(part[order])
+                for a, b in zip(at[:-1], at[1:]):
+                    some = order[a:b]
+                    data, offsets = text_bytes(batch.column(2).take(pa.array(some)))
+                    places = _packed(ids[some], ties[some], np.arange(b - a), np.diff(offsets))
+                    yield _row(int(part[some[0]]), places, zstandard.compress(data.tobytes(), 1), "texts")
+
+    return run
+
+
+def _kept(texts: pa.Array, marks: list[list[np.ndarray]], least_words: int) -> list[pa.Array]:
     """Number of words and of removed words of each text, its repeated spans, and what is left of it."""
     data, offsets = text_bytes(texts)
     starts, ends, firsts = word_spans(data, offsets)
     n_words = np.diff(firsts)
     begun = np.zeros(len(starts) + 1, dtype=np.int64)
-    for at, packed in zip(firsts, marks):
-        for part in packed.values if packed.is_valid else ():
-            begun[at + np.frombuffer(part.as_buffer(), dtype=np.uint32)] = 1
+    for at, repeated in zip(firsts, marks):
+        for some in repeated:
+            begun[at + some] = 1
     # a word goes if one of the last windows before it, its own included, is repeated
     total = np.cumsum(begun)[: len(starts)]
     gone = total - np.append(np.zeros(min(least_words, len(total)), np.int64), total[:-least_words]) > 0
@@ -185,6 +223,29 @@ def _kept(texts: pa.Array, marks: pa.Array, least_words: int) -> list[pa.Array]:
     return [pa.array(n_words), pa.array(np.diff(removed)), spans, text.cast(pa.string())]
 
 
+def _cleaned(least_words: int):
+    """Results for the texts of a part; the marks come first."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        marks: dict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
+        for batch in batches:
+            for places, packet in zip(batch.column(1), batch.column(2)):
+                ids, ties, counts, values = _unpacked(places.as_buffer())
+                keys = list(zip(ids.tolist(), ties.tolist()))
+                if not packet.is_valid:
+                    for key, some in zip(keys, np.split(values.astype(np.uint32), np.cumsum(counts)[:-1])):
+                        marks[key].append(some)
+                    continue
+                data, offsets = zstandard.decompress(packet.as_buffer()), np.append(0, np.cumsum(values))
+                texts = pa.Array.from_buffers(pa.large_string(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), *_kept(texts, [marks.get(key, ()) for key in keys], least_words)],
+                    names=["id", "n_words", "n_removed", "spans", "kept_text"],
+                )
+
+    return run
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
     """``(id, n_words, n_removed, spans, kept_text)`` for each row; the id must be an integer or null.
 
@@ -207,24 +268,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     marks = (
         texts.mapInArrow(_leaves(first_group, n_groups, least_words), _LEAVES)
-        .repartitionById(int((first_group + n_groups).max()), F.col("grp"))
-        .mapInArrow(_repeats, _MARKS)
-        .groupBy("id", "tie")
-        .agg(F.collect_list("starts").alias("marks"))
+        .repartitionById(int((first_group + n_groups).max()), F.col("part"))
+        .mapInArrow(_repeats(partitions), _PACKETS)
     )
-
-    def kept(batches):
-        for whole in batches:
-            for batch in pieces(whole, 1):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *_kept(batch.column(1), batch.column(2), least_words)],
-                    names=["id", "n_words", "n_removed", "spans", "kept_text"],
-                )
-
     return (
-        texts.join(marks, ["id", "tie"], "left")
-        .select("id", "text", "marks")
-        .mapInArrow(kept, "id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string")
+        marks.union(texts.mapInArrow(_text_packets(partitions), _PACKETS))
+        .repartitionById(partitions, F.col("part"))
+        .sortWithinPartitions(F.col("texts").isNotNull())
+        .mapInArrow(
+            _cleaned(least_words),
+            "id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept_text string",
+        )
         .withColumn("id", F.when(F.col("id") != _NO_ID, F.col("id")).cast(kind))
         .withColumnRenamed("id", id_col)
     )
