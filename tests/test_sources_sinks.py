@@ -82,7 +82,9 @@ def test_published_table_is_partitioned_and_replaced(spark, scratch):
     sinks.publish_table(df, name, path, ["sale_year"])
     sinks.publish_table(df, name, path, ["sale_year"])
     assert spark.table(name).count() == df.count()
-    assert any(d.startswith("sale_year=") for d in os.listdir(path))
+    versions = [os.path.join(path, d) for d in os.listdir(path)]
+    assert len(versions) == 2
+    assert all(any(d.startswith("sale_year=") for d in os.listdir(v)) for v in versions)
 
 
 def test_feeds_stored_as_orc_give_the_same_reports(spark, scratch):

@@ -31,13 +31,18 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description="Run one tillroll job.")
     parser.add_argument("job", help="<module>.<function> under tillroll.jobs, e.g. retail.sales_distribution")
     parser.add_argument("--tables", required=True, help="folder holding one stored table per feed")
+    parser.add_argument("--format", help="how the feeds are stored: parquet (default), orc, or text for '|'-delimited records")
     parser.add_argument("--out", help="write the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
+    from tillroll.sources.feeds import FeedSet
+
     spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
+    if args.format:
+        spark.conf.set(FeedSet.FORMAT_CONF, args.format)
     result = resolve(args.job)(spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

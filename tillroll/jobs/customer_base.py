@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import customer_base
@@ -17,7 +19,7 @@ def customer_base_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the columns, add ``newage``, write ORC and return what reads back."""
     named = customer_base.name_positional(FeedSet(spark, tables_dir).customer_base())
     derived = customer_base.add_years(named, "age", AGE_STEP, "newage")
-    path = sinks.write_orc(derived, output_path(spark, "customer_base_orc"))
+    path = sinks.write_orc(derived, output_path(spark, "customer_base_orc", uuid.uuid4().hex))
     return sinks.read_orc(spark, path)
 
 

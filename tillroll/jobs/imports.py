@@ -38,7 +38,7 @@ def import_records(spark: SparkSession, paths: dict[str, str], sep: str = "|") -
         schema, load = kinds[feed]
         table = f"imported_{feed}"
         typed = load(read_records(spark, path, schema, sep))
-        tables[feed] = spark.table(sinks.publish_table(typed, f"{db}.{table}", output_path(spark, "tables", table)))
+        tables[feed] = sinks.publish_table(typed, f"{db}.{table}", output_path(spark, "tables", table), source=path)
     return tables
 
 
@@ -83,9 +83,9 @@ def refresh_customer_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the customer list with the export lines applied, and the rejected lines beside it."""
     feeds, db = FeedSet(spark, tables_dir), ensure_database(spark, database(spark))
     records, rejected = split_usable(feeds.export_lines())
-    sinks.publish_table(rejected, f"{db}.rejected_customer_lines", output_path(spark, "tables", "rejected_customer_lines"))
+    sinks.publish_table(rejected, f"{db}.rejected_customer_lines", output_path(spark, "tables", "rejected_customer_lines"), source=feeds.source)
     refreshed = refresh_customers(feeds.customers(), records)
-    return spark.table(sinks.publish_table(refreshed, f"{db}.customer_list", output_path(spark, "tables", "customer_list")))
+    return sinks.publish_table(refreshed, f"{db}.customer_list", output_path(spark, "tables", "customer_list"), source=feeds.source)
 
 
 def record_month_close(spark: SparkSession, raw_purchases: DataFrame, name: str) -> DataFrame:

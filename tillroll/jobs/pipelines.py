@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.jobs.retail import MONTH, RANK, TOP, YEAR
 from tillroll.plans import reports
-from tillroll.session import database, ensure_database, output_path, output_root
+from tillroll.session import database, ensure_database, output_path, output_root, stored
 from tillroll.sources import sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, FeedSet
 
+FOLDERS_AT_A_TIME = 4
+
 DISTRIBUTION_SCHEMA = StructType(
     [
         StructField("product_name", StringType()),
@@ -40,11 +43,12 @@ def publish_purchases_by_month(spark: SparkSession, tables_dir: str) -> DataFram
     """
     db = ensure_database(spark, database(spark))
     name = f"{db}.sales_by_month"
-    sales = with_sale_month(FeedSet(spark, tables_dir).sales_from_feed())
+    feeds = FeedSet(spark, tables_dir)
+    sales = with_sale_month(feeds.sales_from_feed())
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = sales.repartitionByRange(slices, "sale_year", "sale_month", "transaction_id")
-    sinks.publish_table(clustered, name, output_path(spark, "tables", "sales_by_month"), ["sale_year", "sale_month"])
-    return spark.table(name)
+    path = output_path(spark, "tables", "sales_by_month")
+    return sinks.publish_table(clustered, name, path, ["sale_year", "sale_month"], feeds.source)
 
 
 def publish_retail_reports(
@@ -59,6 +63,7 @@ def publish_retail_reports(
     month: int = MONTH,
     rank: int = RANK,
     top: int = TOP,
+    source: str | None = None,
 ) -> DataFrame:
     """Publish the retail reports and count the rows each output holds.
 
@@ -67,13 +72,12 @@ def publish_retail_reports(
     one CSV file with a header under ``out_root``; the other reports are
     catalog tables in ``database_name`` (created if missing).  A rerun
     replaces every output.  Returns ``(report, row_count)`` read back from
-    the outputs.
+    the outputs.  ``source`` notes in the tables what they were built from.
     """
     db = ensure_database(spark, database_name)
 
     def publish(df: DataFrame, name: str) -> DataFrame:
-        sinks.publish_table(df, f"{db}.{name}", f"{out_root.rstrip('/')}/tables/{name}")
-        return spark.table(f"{db}.{name}")
+        return sinks.publish_table(df, f"{db}.{name}", f"{out_root.rstrip('/')}/tables/{name}", source=source)
 
     stored_sales = publish(sales, "sales")
     csv_path = f"{out_root.rstrip('/')}/sales_distribution"
@@ -92,7 +96,7 @@ def publish_retail_reports(
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         for name, df in outputs.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return stored(reduce(DataFrame.unionByName, counts))
 
 
 def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,9 +110,69 @@ def retail_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds.refunds(),
         database(spark),
         output_root(spark),
+        source=feeds.source,
     )
 
 
+#: The column of each report that counts sales or rows; unsold products have none.
+COUNTS = {
+    "sales_distribution": "row_count",
+    "top_customers": "transaction_count",
+    "second_ranked_customers": "transaction_count",
+    "unsold_products": None,
+    "yearly_sales": "sale_count",
+}
+
+
+def publish_folder_reports(spark: SparkSession, folder: str, label: str, year: int) -> None:
+    """Publish the reports of a folder of delimited text feeds for one year, apart from those of other folders.
+
+    The tables go to the database ``<database>_<label>`` and the CSV file to a folder of that name.
+    """
+    feeds = FeedSet(spark, folder, "text")
+    publish_retail_reports(
+        spark,
+        feeds.products(),
+        feeds.customers(),
+        feeds.sales_from_feed(),
+        feeds.refunds(),
+        f"{database(spark)}_{label}",
+        output_path(spark, label),
+        year,
+        source=feeds.source,
+    )
+
+
+def folder_report_figures(spark: SparkSession, label: str) -> DataFrame:
+    """``(report, row_count, count_total)`` of the reports published for a folder."""
+    figures = []
+    for report, counted in COUNTS.items():
+        if report == "sales_distribution":
+            rows = sinks.read_csv(spark, output_path(spark, label, report), DISTRIBUTION_SCHEMA)
+        else:
+            rows = spark.table(f"{database(spark)}_{label}.{report}")
+        total = F.coalesce(F.sum(counted), F.lit(0)) if counted else F.lit(None)
+        figures.append(
+            rows.agg(F.count(F.lit(1)).alias("row_count"), total.cast("long").alias("count_total")).select(
+                F.lit(report).alias("report"), "*"
+            )
+        )
+    return reduce(DataFrame.unionByName, figures)
+
+
+def reports_by_feed_folder(spark: SparkSession, folders: dict[int, str]) -> DataFrame:
+    """Publish the reports of several feed folders, given by year, and sum up what each of them published.
+
+    A few folders are worked on at a time, so that the short last stages of one leave no machine idle.
+    """
+    with ThreadPoolExecutor(FOLDERS_AT_A_TIME) as pool:
+        list(pool.map(lambda year: publish_folder_reports(spark, folders[year], f"feeds_{year}", year), folders))
+    figures = [
+        folder_report_figures(spark, f"feeds_{year}").select(F.lit(year).alias("feed_year"), "*") for year in folders
+    ]
+    return reduce(DataFrame.unionByName, figures)
+
+
 # ---- SQL statements, for DuckDB over the stored feeds ----------------------------
 
 PUBLISH_PURCHASES_BY_MONTH_SQL = f"""

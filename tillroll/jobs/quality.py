@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.lines import PARSE_EXPORT_LINES_SQL, parse_export_lines
 from tillroll.plans import quality
 from tillroll.session import database, ensure_database, output_path
+from tillroll.sources import sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 
 
 def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish clean purchase rows and quarantined rows with their reason.
 
-    The checked feed is written once, partitioned by outcome; the clean table
-    and the quarantine table are catalog tables over the two partition
-    folders, so nothing is cached and each table holds only its own rows.
-    The result is read back from the two tables.
+    The checked feed is written once, partitioned by outcome, into a folder of
+    this run; the clean table and the quarantine table are catalog tables over
+    the two partition folders, so nothing is cached and each table holds only
+    its own rows.  The result is read back from the two tables.
     """
     feeds = FeedSet(spark, tables_dir)
     checked = quality.validate_purchases(feeds.purchases(), feeds.raw_customers(), feeds.raw_products())
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    base = output_path(spark, "tables", "purchase_checks")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).partitionBy("outcome").parquet(base)
+    base = output_path(spark, "tables", "purchase_checks", f"version={uuid.uuid4().hex}")
+    checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(base)
     db = ensure_database(spark, database(spark))
     clean, quarantine = f"{db}.purchases_clean", f"{db}.purchases_quarantine"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in checked.schema.fields)
     for name, part in ((clean, "clean"), (quarantine, "quarantine")):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{base}/outcome={part}'")
+        sinks.note_source(spark, name, feeds.source)
     passed = spark.table(clean).select("transaction_id", "received_at", "reason")
     held = spark.table(quarantine).select("transaction_id", "received_at", "reason")
     return passed.unionByName(held)

@@ -22,11 +22,10 @@ RANK = 2
 TOP = 100
 
 
-def _published(spark: SparkSession, df: DataFrame, table: str, partition_by=None) -> DataFrame:
-    db = ensure_database(spark, database(spark))
-    name = f"{db}.{table}"
-    sinks.publish_table(df, name, output_path(spark, "tables", table), partition_by)
-    return spark.table(name)
+def _published(feeds: FeedSet, df: DataFrame, table: str) -> DataFrame:
+    spark = feeds.spark
+    name = f"{ensure_database(spark, database(spark))}.{table}"
+    return sinks.publish_table(df, name, output_path(spark, "tables", table), source=feeds.source)
 
 
 # ---- loaders -----------------------------------------------------------------
@@ -50,8 +49,8 @@ def load_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales table: latest version per transaction, written and read back."""
-    sales = FeedSet(spark, tables_dir).sales_from_feed()
-    return _published(spark, sales, "sales")
+    feeds = FeedSet(spark, tables_dir)
+    return _published(feeds, feeds.sales_from_feed(), "sales")
 
 
 # ---- reports -------------------------------------------------------------------
@@ -68,7 +67,7 @@ def sales_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_customers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     result = reports.top_customers_by_name(feeds.sales(), feeds.customers(), TOP)
-    return _published(spark, result, "top_customers")
+    return _published(feeds, result, "top_customers")
 
 
 def top_customers_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,12 +83,12 @@ def unrefunded_total_2013(spark: SparkSession, tables_dir: str) -> DataFrame:
 def second_ranked_customers_may_2013(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
     result = reports.nth_ranked_customers(feeds.sales(), feeds.refunds(), feeds.customers(), RANK, YEAR, MONTH)
-    return _published(spark, result, "second_ranked_customers")
+    return _published(feeds, result, "second_ranked_customers")
 
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = FeedSet(spark, tables_dir)
-    return _published(spark, reports.unsold_products(feeds.products(), feeds.sales()), "unsold_products")
+    return _published(feeds, reports.unsold_products(feeds.products(), feeds.sales()), "unsold_products")
 
 
 def repeat_customer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +108,8 @@ def consecutive_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def yearly_sales_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = reports.yearly_sales_count(FeedSet(spark, tables_dir).sales())
-    published = _published(spark, result, "yearly_sales")
+    feeds = FeedSet(spark, tables_dir)
+    published = _published(feeds, reports.yearly_sales_count(feeds.sales()), "yearly_sales")
     return published.orderBy(F.col("sale_year").asc_nulls_first())
 
 

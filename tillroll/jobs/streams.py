@@ -6,7 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import database, ensure_database
+from tillroll.session import database, ensure_database, full_address
+from tillroll.sources import sinks
 from tillroll.sources.feeds import CURRENT_PURCHASES_SQL, FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 from tillroll.streaming import feeds as streams
 
@@ -25,7 +26,7 @@ def stream_ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"{ensure_database(spark, database(spark))}.sales_stream"
     table = streams.sales_table(spark, folder)
     if table.exists():
-        table.register(name)
+        sinks.note_source(spark, table.register(name), full_address(spark, tables_dir))
     return result
 
 

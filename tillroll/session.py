@@ -39,6 +39,12 @@ def ensure_database(spark: SparkSession, name: str) -> str:
     return name
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the store it lies in, however it was written."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return str(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
 

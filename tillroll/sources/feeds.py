@@ -3,7 +3,8 @@
 ``read_feed`` reads one stored table with a declared schema.  The ``load_*``
 functions turn raw feed rows into typed rows; they keep every received row and
 turn unparseable fields into NULL.  ``FeedSet`` binds a folder that holds one
-table per feed (``<folder>/<name>.parquet``) and hands out the typed tables.
+table per feed (``<folder>/<name>.parquet``, or text records in ``<name>.text``) and
+hands out the typed tables.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import blank_to_null, parse_money, parse_sale_time
+from tillroll.session import full_address
 from tillroll.sources import schemas
-from tillroll.sources.text import scan_delimited
+from tillroll.sources.sinks import table_source
+from tillroll.sources.text import read_records, scan_delimited
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
@@ -123,7 +126,13 @@ def read_delimited_feeds(spark: SparkSession, paths: dict[str, str], sep: str =
 
 
 class FeedSet:
-    """The retail feeds stored as ``<tables_dir>/<name>.<fmt>``."""
+    """The retail feeds stored as ``<tables_dir>/<name>.<fmt>``.
+
+    ``fmt`` is a Spark file format, or ``text`` for '|'-delimited records without a header.  By default it
+    is what the session names in ``tillroll.feed.format``, else ``parquet``.
+    """
+
+    FORMAT_CONF = "tillroll.feed.format"
 
     PRODUCTS = "shop_products"
     CUSTOMERS = "shop_customers"
@@ -134,15 +143,22 @@ class FeedSet:
     TAG_NOTES = "tag_notes"
     EXPORT_LINES = "export_lines"
 
-    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(self.FORMAT_CONF, None) or "parquet"
+
+    @property
+    def source(self) -> str:
+        """The folder's full address, as noted in tables that are built from it."""
+        return full_address(self.spark, self.tables_dir)
 
     def path(self, name: str) -> str:
         return os.path.join(self.tables_dir, f"{name}.{self.fmt}")
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self.fmt == "text":
+            return read_records(self.spark, self.path(name), schema)
         return read_feed(self.spark, self.path(name), schema, self.fmt)
 
     # raw feeds
@@ -192,10 +208,14 @@ class FeedSet:
         ``tillroll.sales.table`` (written by ``current_purchases`` or kept by
         the ingest stream), that typed table is read, so reports neither
         re-parse nor re-shuffle the whole feed and their filters reach its
-        scan.  Otherwise the table is derived from the feed.
+        scan.  Otherwise the table is derived from the feed.  A table that was
+        not built from this folder is refused.
         """
         table = self.spark.conf.get(self.SALES_TABLE_CONF, None)
         if table:
+            built_from = table_source(self.spark, table)
+            if built_from != self.source:
+                raise ValueError(f"table {table} was built from {built_from}, not from {self.source}")
             return self.spark.table(table).select(*schemas.SALES.names)
         return self.sales_from_feed()
 

@@ -1,15 +1,20 @@
 """Output sinks: delimited files, ORC, text lines and catalog tables.
 
-Every writer replaces its target.  ``single_file=True`` funnels the last stage
-into one task, so it is meant for small, already aggregated results (a
-report), never for a fact table.
+Writers of files replace their target.  Published tables keep one folder per
+version, so that rows read from an earlier version stay readable.
+``single_file=True`` funnels the last stage into one task, so it is meant for
+small, already aggregated results (a report), never for a fact table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SOURCE_PROPERTY = "tillroll.source"
 
 
 def _shape(df: DataFrame, single_file: bool) -> DataFrame:
@@ -68,19 +73,44 @@ def publish_table(
     name: str,
     path: str,
     partition_by: Sequence[str] | None = None,
-) -> str:
-    """Replace the catalog table ``name``, stored at ``path``.
-
-    The table is external (its folder is given), so a folder left by an
-    earlier session never blocks the write and a rerun replaces both the
-    catalog entry and the data.
+    source: str | None = None,
+) -> DataFrame:
+    """Write a new version of the catalog table ``name`` under ``path``; returns the rows of this version.
+
+    Each version has a folder of its own.  The table points to the old one until the new one is
+    complete, and rows returned by earlier calls stay as they were.  Old versions are never removed
+    here: expire them by the rules of the store.  ``source`` notes in the table's properties what it
+    was built from.
     """
-    # static: months that a rerun no longer has must go, whatever the session's own mode is
-    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static")
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    fresh = f"{name}_{version}"
+    folder = f"{path.rstrip('/')}/version={version}"
+    writer = df.write.mode("errorifexists").format("parquet").option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return name
+    writer.saveAsTable(fresh)
+    if source is not None:
+        note_source(spark, fresh, source)
+    rows = spark.read.schema(spark.table(fresh).schema).option("basePath", folder).parquet(folder)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name} owns its files, which would be lost: drop or rename it first")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    return rows
+
+
+def note_source(spark: SparkSession, name: str, source: str) -> None:
+    """Note in a table's properties what it was built from."""
+    quoted = source.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{quoted}')")
+
+
+def table_source(spark: SparkSession, name: str) -> str | None:
+    """What a table was built from, if its properties say so."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == SOURCE_PROPERTY).first()
+    return properties["value"] if properties else None
 
 
 def create_table(df: DataFrame, name: str, path: str) -> str:

@@ -54,12 +54,63 @@ def write_records(df: DataFrame, path: str, sep: str = "|") -> str:
     return path
 
 
+def _scanned_lines(spark: SparkSession, path: str, schema: str, *columns: str | Column) -> DataFrame:
+    """Lines of text files with their file, block and an order inside the block; only a line feed ends one.
+
+    Large files are read in blocks.  The scan is stored: two scans could cut the files differently.
+    """
+    return stored(
+        spark.read.schema(schema)
+        .option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("file_block_start"),
+            F.monotonically_increasing_id().alias("scan_order"),
+            F.col("value").alias("line"),
+            *columns,
+        )
+    )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Lines joined where a quoted value spans several.
+
+    A value's quotes come in pairs, so a line with an odd number of them opens or closes such a value.
+    A line belongs to one if an odd number of these lines stand before it in its file.  They are counted
+    in each block and over the blocks before it, so the blocks of a large file are handled side by side.
+    """
+    block = ["file_path", "file_block_start"]
+    earlier_blocks = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_lines = Window.partitionBy(*block).orderBy("scan_order").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.sum("odd").alias("odds"))
+    shifts = blocks.select(*block, F.coalesce(F.sum("odds").over(earlier_blocks), F.lit(0)).alias("shift"))
+    counted = lines.join(shifts, block).withColumn(
+        "before", F.col("shift") + F.coalesce(F.sum("odd").over(earlier_lines), F.lit(0))
+    )
+    alone = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "scan_order", "line")))
+    joined = (
+        counted.where(~alone)
+        .groupBy("file_path", F.floor(F.col("before") / 2))
+        .agg(F.array_join(F.transform(parts, lambda part: part["line"]), "\n").alias("line"))
+    )
+    return counted.where(alone).select("line").union(joined.select("line"))
+
+
 def read_records(spark: SparkSession, path: str, schema: StructType, sep: str = "|") -> DataFrame:
     """Read what ``write_records`` wrote, with a declared schema; an empty field is NULL.
 
-    Values may hold line breaks, so each file is read by one task: deliver large feeds as many files.
+    Values may hold line breaks.  Files of any size are read by many tasks all the same.  Lines are
+    shuffled only if some value does hold a line break.  Quotes may stand around a value, and doubled
+    inside it, but nowhere else.
     """
-    return spark.read.schema(schema).options(**_record_options(sep), multiLine=True).csv(path)
+    odd = ((F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2).alias("odd")
+    lines = _scanned_lines(spark, path, "value string", odd)
+    records = lines.select("line") if lines.where("odd = 1").isEmpty() else _whole_records(lines)
+    options = {k: str(v) for k, v in _record_options(sep).items() if k != "lineSep"}
+    fields = F.from_csv("line", schema.simpleString(), options).alias("fields")
+    return records.where(F.col("line") != "").select(fields).select("fields.*")
 
 
 def write_line_files(lines: DataFrame, path: str) -> str:
@@ -77,23 +128,11 @@ def write_line_files(lines: DataFrame, path: str) -> str:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of the files that ``write_line_files`` wrote.
 
-    Only a line feed ends a line.  Large files are read in blocks.  A line's number is its place in its
-    block plus the lines of the blocks before it, so no text is shuffled.  The scan is stored first: two
-    scans could cut the files differently.
+    A line's number is its place in its block plus the lines of the blocks before it, so no text is
+    shuffled.
     """
     block = ["file_path", "file_block_start"]
-    scanned = stored(
-        spark.read.schema("value string, file_name string")
-        .option("lineSep", "\n")
-        .text(path)
-        .select(
-            "file_name",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("file_block_start"),
-            F.monotonically_increasing_id().alias("scan_order"),
-            F.col("value").alias("line"),
-        )
-    )
+    scanned = _scanned_lines(spark, path, "value string, file_name string", "file_name")
     earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = scanned.groupBy(*block).agg(F.min("scan_order").alias("first"), F.count(F.lit(1)).alias("lines"))
     shifts = blocks.select(*block, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
