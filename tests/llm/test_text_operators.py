@@ -53,6 +53,71 @@ def docs(spark, scratch):
     return saved(spark, scratch, rows, DOCS, "docs")
 
 
+def components(rows, size, percent):
+    """Number of shingles and smallest linked id of each document, by comparing all pairs that share a shingle."""
+    sets = {}
+    for doc, text in rows:
+        words = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})))
+        sets[doc] = {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
+    top, holders = {doc: doc for doc in sets}, {}
+
+    def root(doc):
+        while top[doc] != doc:
+            doc = top[doc]
+        return doc
+
+    for doc in sorted(sets):
+        shared = {}
+        for shingle in sets[doc]:
+            for other in holders.setdefault(shingle, []):
+                shared[other] = shared.get(other, 0) + 1
+            holders[shingle].append(doc)
+        for other, n in shared.items():
+            if 100 * n >= percent * (len(sets[doc]) + len(sets[other]) - n):
+                a, b = root(doc), root(other)
+                top[max(a, b)] = min(a, b)
+    return {doc: (len(sets[doc]), root(doc)) for doc in sets}
+
+
+def test_near_duplicates_of_a_corpus(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.document_components(spark, folder).collect()}
+    assert got == components(rows, 4, 80)
+
+
+def test_pages_of_one_template(spark, scratch, monkeypatch):
+    """Texts that are alike but not enough fill whole buckets; the few true copies among them are found."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 50)
+    frame = " ".join(f"t{k}" for k in range(300))
+    rows = [(k, f"{frame} " + " ".join(f"own{k}x{n}" for n in range(90))) for k in range(400)]
+    rows += [(1000 + k, rows[k][1] + " and more") for k in range(0, 400, 40)]
+    docs = saved(spark, scratch, rows, "doc_id long, text string", "template")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {doc: doc % 1000 for doc, _ in rows}
+
+
+def test_columns_may_have_any_name(spark, scratch):
+    names = ["_place", "_text", "_row", "place", "row", "class", "bucket", "failures", "label"]
+    rows = [(k, PROSE if k < 3 else f"{PROSE} " * k, *[f"{n}{k}" for n in names]) for k in range(5)]
+    docs = saved(spark, scratch, rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names), "names")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} < {tuple(r) for r in rows}
+    assert kept.where("doc_id < 3").count() == 1
+    ledger = quality_rules.rule_ledger(docs).orderBy("doc_id").collect()
+    assert [r["_text"] for r in ledger] == [f"_text{k}" for k in range(5)]
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark, scratch):
+    items = saved(spark, scratch, [(1, "Quo vadis"), (2, "one two three four"), (3, "alone")], "item_id long, text string", "items")
+    rows = [(1, "they ask quo vadis again"), (2, "quo then vadis"), (3, "zero one two three four five"), (4, "one two four alone")]
+    docs = saved(spark, scratch, rows, "doc_id long, text string", "asked")
+    found = benchmark_decontamination.find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.score, r.first_word, r.last_word) for r in found} == {(1, 1, 2, 2, 3), (3, 2, 4, 1, 4)}
+    assert benchmark_decontamination.drop_leaks(docs, items).count() == 4
+
+
 def test_near_duplicates(docs):
     got = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
     assert got[(1, 116)] == got[(2, 116)][:1] + (True,) == (1, True)
@@ -195,6 +260,39 @@ def test_archives_round_trip(spark, scratch):
     }
 
 
+def test_a_page_that_many_urls_share_is_split(spark, scratch, monkeypatch):
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    plans, keep = [], web_archives.stored
+
+    def watched(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return keep(df)
+
+    monkeypatch.setattr(web_archives, "stored", watched)
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        rows = [(k, f"u{k}", "<p>not found</p>" if k % 2 else f"<p>page {k}</p>") for k in range(4000)]
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(8)
+        packages = web_archives.write_archives(pages, new_folder(spark, "archives"))
+        got = {r.page_id: r.refers_to for r in web_archives.read_archives(packages).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert got == {k: 1 if k % 2 and k > 1 else None for k in range(4000)}
+    assert any("skew=true" in plan for plan in plans)
+
+
 def test_zip64_directory():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:  # more members than a plain directory can count

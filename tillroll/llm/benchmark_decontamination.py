@@ -81,8 +81,8 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 def least_score(n_words: int) -> int:
-    """The score from which an item of so many words counts as found."""
-    return max(LEAST_WORDS, min((n_words + 1) // 2, ENOUGH_WORDS))
+    """The score from which an item of so many words counts as found; short items must match word for word."""
+    return min(n_words, max(LEAST_WORDS, min((n_words + 1) // 2, ENOUGH_WORDS)))
 
 
 def rare_seeds(counts: np.ndarray) -> np.ndarray:
@@ -118,8 +118,8 @@ def _within_texts(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return windows
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, text_col: str) -> Iterator[Items]:
-    """The benchmark in blocks that fit in a task's memory, with their seeds."""
+def _blocks(docs: DataFrame, benchmark: DataFrame, text_col: str, least_words: int = SEED_WORDS) -> Iterator[Items]:
+    """The items of at least so many words in blocks that fit in a task's memory, with their seeds."""
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -128,7 +128,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, text_col: str) -> Iterator[It
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         hashes, firsts = word_hashes(pa.array([r.text for r in rows], pa.string()))
         words = [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
-        long = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
+        long = [k for k, w in enumerate(words) if len(w) >= least_words]
         ids, words = [rows[k].item_id for k in long], [words[k] for k in long]
         if not words:
             continue
@@ -214,7 +214,11 @@ def _matches(items: Items, texts: pa.Array) -> Iterator[tuple[int, tuple]]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each place in a document that holds an item: its id, the item, score and word span."""
+    """One row for each place in a document that holds an item: its id, the item, score and word span.
+
+    Items of fewer than ``LEAST_WORDS`` words are found where they stand word for word; those of a single
+    word are not searched.  Repeated rows of either table give repeated matches.
+    """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     fields = MATCHES.format(kind=kind)
@@ -244,8 +248,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return out
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, columns unchanged."""
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of at least so many words, columns unchanged.
+
+    Shorter items are phrases that clean documents hold too.
+    """
     at = docs.columns.index(text_col)
 
     def clean(items):
@@ -258,7 +267,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
         return run
 
     out = docs
-    for items in _blocks(docs, benchmark, text_col):
+    for items in _blocks(docs, benchmark, text_col, least_words):
         out = out.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(items)), docs.schema)
     return out
 

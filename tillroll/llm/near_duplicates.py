@@ -12,7 +12,10 @@ share at least ``min_percent`` of their union; a component is everything that li
    its closest partner.  Nearly all members of a large group of near copies join one component
    this way.  A second round names every partner in another component, so no link between
    components stays untested.
-4. Named pairs are confirmed on the full shingle sets.
+4. Buckets too large for one piece can hold many texts that are alike but not enough, such as pages of
+   one template.  There the second round compares only texts that share one of their rarest shingles, as
+   any two linked sets must.
+5. Named pairs are confirmed on the full shingle sets.
 
 A pair is passed on if its sketches differ by up to five standard deviations more than at the
 threshold.  A pair at exactly 80 % shares no band with a probability of 3 in a million.
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import mix, window_hashes, word_hashes
@@ -41,7 +44,7 @@ BANDS, BAND_ROWS = 32, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 2048
 BINS_LOG2 = 12
-BLOCK_ROWS = 4096  # members of a bucket that are compared in one piece
+BLOCK_ROWS = 2048  # members of a bucket that are compared in one piece
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -156,8 +159,11 @@ def _groups(batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _partners(closest_only: bool, min_percent: int):
-    """Pairs each member with its closest partner of another label, or with all such partners in reach."""
+def _partners(closest_only: bool, min_percent: int, by_band: bool = True):
+    """Pairs each member with its closest partner of another label, or with all such partners in reach.
+
+    ``by_band`` says that buckets are band keys.
+    """
 
     def run(batches):
         left, right = [], []
@@ -186,10 +192,10 @@ def _partners(closest_only: bool, min_percent: int):
                 else:
                     rows, cols = np.nonzero(over <= 0)
                     rows, cols = rows[rows + at < cols], cols[rows + at < cols]  # each pair once
-                    # a pair that shares several buckets is named in the first of them only
-                    first = (bands[rows + at] == bands[cols]).argmax(axis=1)
-                    here = bands[cols, first] == bucket
-                    rows, cols = rows[here], cols[here]
+                    if by_band:  # a pair that shares several buckets is named in the first of them only
+                        first = (bands[rows + at] == bands[cols]).argmax(axis=1)
+                        here = bands[cols, first] == bucket
+                        rows, cols = rows[here], cols[here]
                 pairs = {(min(classes[i + at], classes[j]), max(classes[i + at], classes[j])) for i, j in zip(rows, cols)}
                 left += [a for a, _ in pairs]
                 right += [b for _, b in pairs]
@@ -214,25 +220,62 @@ def _linked(min_percent: int):
     return run
 
 
-def _placed(members: DataFrame, across: bool) -> DataFrame:
+def _buckets(members: DataFrame) -> DataFrame:
+    """Buckets with members of several components: their number of blocks, and their largest component."""
+    shares = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    return stored(
+        shares.groupBy("bucket")
+        .agg(
+            F.ceil(F.sum("n") / BLOCK_ROWS).cast("long").alias("blocks"),
+            F.max(F.struct("n", "label"))["label"].alias("main"),
+            F.count("*").alias("labels"),
+        )
+        .where("labels > 1")
+    )
+
+
+def _placed(members: DataFrame, buckets: DataFrame, across: bool) -> DataFrame:
     """Members with the block of their bucket in which they are compared.
 
-    Only buckets of more than ``BLOCK_ROWS`` members have several blocks.  With ``across``, members
-    outside the bucket's largest component are sent to each of them, so that they meet everyone.
+    Only buckets of more than ``BLOCK_ROWS`` members have several blocks, and each bucket deals its members
+    differently.  With ``across``, members outside the bucket's largest component are sent to each of them,
+    so that they meet everyone.
     """
-    shares = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    buckets = shares.groupBy("bucket").agg(
-        F.ceil(F.sum("n") / BLOCK_ROWS).cast("long").alias("blocks"),
-        F.max(F.struct("n", "label"))["label"].alias("main"),
-        F.count("*").alias("labels"),
-    ).where("labels > 1")
-    own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")))
+    own = F.array(F.pmod(F.xxhash64("class", "bucket"), F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.when(F.col("label") != F.col("main"), every).otherwise(own) if across else own
     spread = members.join(buckets, "bucket").select("bucket", F.explode(block).alias("block"), "class", "label", "sketch", "size", "bands")
     return spread.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
 
 
+def _single_shingles(batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, packed in zip(batch.column(0), batch.column(1)):
+            shingles = np.frombuffer(packed.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(name, len(shingles)), pa.array(shingles), pa.repeat(pa.scalar(len(shingles), pa.int64()), len(shingles))],
+                names=["class", "shingle", "size"],
+            )
+
+
+def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``(class, bucket)`` for the rarest shingles of each set: linked sets have one of them in common.
+
+    In any order of all shingles, two sets that share enough also share one among the first few of each:
+    so many that the rest alone would be too small an overlap.
+    """
+    single = stored(sets.select("class", "shingles").mapInArrow(_single_shingles, "class binary, shingle long, size long"))
+    counts = stored(single.groupBy("shingle").agg(F.count("*").alias("n")))
+    rarest = Window.partitionBy("class").orderBy("n", "shingle")
+    needed = F.ceil(F.col("size") * min_percent / 100)
+    return (
+        single.join(counts, "shingle")
+        .withColumn("place", F.row_number().over(rarest))
+        .where((F.col("place") <= F.col("size") - needed + 1) & (F.col("n") > 1))
+        .select("class", F.col("shingle").alias("bucket"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, min_percent: int = 80
 ) -> DataFrame:
@@ -245,9 +288,11 @@ def near_duplicates(
         )
     )
     full = signed.where("n_shingles > 0")
-    classes = stored(full.groupBy("class").agg(F.min("id").alias("first_id")))
+    # one row for each class: exact copies send their band keys once
+    with_bands = stored(full.groupBy("class").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands")))
+    classes = with_bands.select("class", "first_id")
 
-    keys = full.select("class", F.explode("bands").alias("bucket"))
+    keys = with_bands.select("class", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     in_buckets = stored(keys.join(shared.select("bucket"), "bucket").distinct())
     wanted = classes.join(in_buckets.select("class").distinct(), "class", "left_semi").select("first_id").distinct()
@@ -262,7 +307,22 @@ def near_duplicates(
     links = None
     for last in (False, True):
         members = in_buckets.join(sketches, "class").join(labels, "class")
-        pairs = _placed(members, across=last).mapInArrow(_partners(not last, min_percent), "a binary, b binary")
+        buckets = _buckets(members)
+        if not last:
+            pairs = _placed(members, buckets, across=False).mapInArrow(_partners(True, min_percent), "a binary, b binary")
+        else:
+            small, large = buckets.where("blocks = 1"), buckets.where("blocks > 1")
+            pairs = _placed(members, small, across=True).mapInArrow(_partners(False, min_percent), "a binary, b binary")
+            if not large.isEmpty():
+                crowd = stored(in_buckets.join(large, "bucket").select("class").distinct())
+                crowd_sets = sets.join(crowd, "class", "left_semi").dropDuplicates(["class"])
+                rare = stored(_rarest_shingles(crowd_sets, min_percent))
+                members = rare.join(sketches, "class").join(labels, "class")
+                pairs = pairs.union(
+                    _placed(members, _buckets(members), across=True).mapInArrow(
+                        _partners(False, min_percent, by_band=False), "a binary, b binary"
+                    )
+                )
         found = (
             pairs.distinct()
             .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -297,9 +357,11 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Rows are numbered to tell them apart.  The numbered rows are stored first: two readings of
     ``docs`` could number them differently.
     """
-    placed = stored(docs.withColumn("_place", F.monotonically_increasing_id()))
-    dropped = near_duplicates(placed, "_place", text_col).where(~F.col("kept")).select("_place")
-    return placed.join(stored(dropped), "_place", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    placed = stored(docs.select(row, F.monotonically_increasing_id().alias("place")))
+    texts = placed.select("place", F.col("row")[text_col].alias("text"))
+    dropped = near_duplicates(texts, "place").where(~F.col("kept")).select("place")
+    return placed.join(stored(dropped), "place", "left_anti").select("row.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,10 +43,13 @@ def policy_mask(rules: Sequence[str]) -> int:
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, plus the columns of ``MEASURES``."""
-    keep = [F.col(f"`{c}`") for c in docs.columns if c != text_col and c not in MEASURES]
+    names = [c for c in docs.columns if c != text_col and c not in MEASURES]
+    # the other columns travel as one, so that their names are free
+    keep = ["_row"] if names else []
+    row = [F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row")] if names else []
     split = docs.select(
-        *keep,
-        F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
+        *row,
+        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text"),
     ).select(
         *keep,
         F.array_remove(F.split("_text", GAPS), "").alias("_words"),
@@ -93,7 +96,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, words: total + words,
     )
-    return repeats.select(*keep, *MEASURES[:-1], F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    back = [F.col("_row")[c].alias(c) for c in names]
+    return repeats.select(*back, *MEASURES[:-1], F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def rule_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:

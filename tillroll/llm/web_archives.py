@@ -6,8 +6,8 @@ both through the ZIP's central directory, also in its ZIP64 form, and then reads
 
 Of pages with equal payloads, the one with the smallest id is a ``response`` record and the others are
 ``revisit`` records that name it; they keep the HTTP headers, and so the payload's length, but no payload.
-Payloads below a given size are always written in full.  A null page counts as empty.  A null id is the
-largest; among rows with equal ids the first in the table counts as the smallest.
+Payloads below a given size are always written in full.  A null page counts as empty.  No record names a
+page without an id.  Rows that agree in id and payload are all written in full.
 """
 
 from __future__ import annotations
@@ -167,25 +167,20 @@ def read_package(source: pa.NativeFile) -> Iterator[dict]:
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
-    """Write all pages (page_id, url, html) as packages; returns ``(path, n_records)`` of each package.
-
-    ``pages`` must be read from files: rows with equal ids are told apart by their place in it.
-    """
+    """Write all pages (page_id, url, html) as packages; returns ``(path, n_records)`` of each package."""
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     texts = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    keyed = texts.withColumn("digest", F.sha1("html")).withColumn("place", F.monotonically_increasing_id())
-    order = F.struct(F.col("page_id").isNull().alias("unknown"), F.col("page_id"), F.col("place"))
-    firsts = (
+    keyed = texts.withColumn("digest", F.sha1("html"))
+    # stored, so that the join can split the rows of a payload that very many pages share
+    firsts = stored(
         keyed.where(F.octet_length("html") >= least_bytes)
         .groupBy("digest")
-        .agg(F.min(order).alias("first"), F.count("*").alias("n"))
+        .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("digest", "first.page_id", "first.place")
-        .toDF("digest", "refers_to", "first_place")
-    )
-    roles = keyed.join(firsts, "digest", "left").select(
-        "page_id", "url", "html", "refers_to", F.coalesce(F.col("first_place") != F.col("place"), F.lit(False)).alias("revisit")
+        .drop("n")
     )
+    revisit = F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
+    roles = keyed.join(firsts, "digest", "left").select("page_id", "url", "html", "refers_to", revisit.alias("revisit"))
 
     def write(batches):
         records, size = [], 0
