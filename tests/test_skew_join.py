@@ -46,3 +46,25 @@ def test_hot_customers_and_products_are_split(skewed, duck_sf001):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_split_joins_match_sql(skewed, duck_sf001, duck_odd, job, sql, folder):
     assert_same_rows(job(skewed, tables_dir(folder)), duck_sf001 if folder == "sf0.01" else duck_odd, sql)
+
+
+def test_a_phone_number_that_many_customers_share_is_split(skewed, monkeypatch):
+    from tillroll.operators import components
+
+    # made-up customers: 20,000 share one number, the others come in pairs
+    plans, keep = [], components.stored
+
+    def watched(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return keep(df)
+
+    monkeypatch.setattr(components, "stored", watched)
+    rows = [(k, "hot") for k in range(20_000)] + [(k, f"n{k // 2}") for k in range(20_000, 26_000)]
+    rows += [(19_999, "work"), (30_000, "work")]
+    members = skewed.createDataFrame(rows, "customer long, phone string")
+    found = components.min_label_components(members, "customer", "phone").collect()
+    assert {r.customer: r.label for r in found} == {30_000: 0} | {
+        k: 0 if k < 20_000 else k - k % 2 for k in range(26_000)
+    }
+    assert sum("skew=true" in plan for plan in plans) >= 2

@@ -6,7 +6,8 @@ neighbours do.  Chains halve from round to round, so even a chain through
 all records settles after a number of rounds that grows with the logarithm
 of its length.  The number of links never grows, a record's neighbours are
 never gathered in one place (only their minimum, by partial aggregation), and
-each round is written to the shared checkpoint folder.
+each round is written to the shared checkpoint folder.  So are the minima: a
+join of two stored tables can be split where one record has very many links.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from tillroll.session import stored
 def _rewired(links: DataFrame) -> DataFrame:
     """One round over links (node, to) with to < node."""
     both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    nearest = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-    outer = (
+    nearest = stored(both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least")))
+    outer = stored(
         both.where(F.col("to") > F.col("node"))
         .join(nearest, "node")
         .select(F.col("to").alias("node"), F.col("least").alias("to"))
         .distinct()
     )
-    smallest = outer.groupBy("node").agg(F.min("to").alias("least"))
+    smallest = stored(outer.groupBy("node").agg(F.min("to").alias("least")))
     inner = (
         outer.join(smallest, "node").where(F.col("to") != F.col("least")).select(F.col("to").alias("node"), "least")
     )
@@ -75,7 +76,7 @@ def min_label_components(memberships: DataFrame, record_col: str, key_col: str)
         .distinct()
     )
     keyed = members.where(F.col("key").isNotNull())
-    first = keyed.groupBy("key").agg(F.min("rec").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = stored(keyed.groupBy("key").agg(F.min("rec").alias("first"), F.count("*").alias("n")).where("n > 1"))
     labels = connected_components(keyed.join(first, "key").select("rec", "first"), "rec", "first")
     return (
         members.select("rec")
