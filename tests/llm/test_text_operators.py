@@ -23,7 +23,7 @@ from tillroll.llm import (
     token_files,
     web_archives,
 )
-from tillroll.llm.shared_files import new_folder
+from tillroll.llm.shared_files import file_system, new_folder
 
 PROSE = " ".join(f"word{k} and{k % 7}" for k in range(60))  # made up for the test
 DOCS = "doc_id long, text string, source string, extra string"
@@ -303,6 +303,48 @@ def test_zip64_directory():
     assert web_archives._range(source, web_archives.member_start(source, header), length) == b"65599"
 
 
+def test_token_ids_equal_those_of_the_library(spark, scratch):
+    from tokenizers import Tokenizer
+
+    # two words of 1,024 letters that polynomial hashes modulo 2^64 confuse
+    bits = [bin(k).count("1") & 1 for k in range(1024)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    texts = [one, other, f"{other} {one}", None, "", "Hello  world\n\nHello", "é " * 50, PROSE]
+    docs = saved(spark, scratch, list(enumerate(texts)), "doc_id long, text string", "tokens")
+    path = token_files.default_tokenizer()
+    files = token_files.write_token_files(docs, path, new_folder(spark, "tokens")).orderBy("part", "number").collect()
+    got = {}
+    for file in files:
+        store, inner = file_system(file.path)
+        with store.open_input_stream(inner) as source:
+            ids, counts, doc_ids = token_files.unpack(source.read())
+        got |= dict(zip(doc_ids.to_pylist(), (x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1]))))
+    library = Tokenizer.from_file(path)
+    assert got == {k: [*library.encode(t or "", add_special_tokens=False).ids, 1] for k, t in enumerate(texts)}
+
+
+def test_main_text_in_a_wrapper_named_like_a_sidebar():
+    long = "The cat is in the house and it was on the mat with a hat for the day, so they say."
+    other = "<div class=sidebar>news of the day</div>"
+    assert main_text.main_text(f"<div class='has-sidebar'><p>{long}</p>{other}</div><p>x</p>") == f"{long}\n\nx"
+    comments = f"<div class=comments><p>{long} No!</p><p>{long} Yes!</p></div>"
+    assert main_text.main_text(f"<div><p>{long}</p></div>{comments}") == long
+
+
+def test_tables_without_rows(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert near_duplicates.drop_near_duplicates(docs).count() == 0
+    assert quality_rules.keep_good_documents(docs).count() == 0
+    assert source_mixing.mix_documents(docs).count() == 0
+    files = token_files.write_token_files(docs, token_files.default_tokenizer(), new_folder(spark, "tokens"))
+    assert token_files.read_token_files(files).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract_main_text(pages).count() == 0
+    assert web_archives.read_archives(web_archives.write_archives(pages, new_folder(spark, "archives"))).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.conversation_digests(turns).count() == 0
+
+
 def test_main_text():
     long = "The cat is in the house and it was on the mat with a hat for the day, so they say."
     page = f"<nav>menu</nav><article><h1>Head</h1><p>{long}<p>a&amp;b<br>c <b>d</b></article><div class='comments'>no</div><footer>f"

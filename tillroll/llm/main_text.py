@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags.  Blocks inside menus, headers, footers, sidebars,
 forms, adverts, notices and reader comments are dropped.  Names like ``has-sidebar`` also mark wrappers
 around a whole page, so an article inside an element marked by name only is kept where the page has no
-other article and less main text outside.  The rest is labelled in two passes:
+other article and less main text outside.  A page without articles whose main text lies in marked elements
+only keeps that of the element with most of it.  The rest is labelled in two passes:
 
 1. A long block with many stop words is main text.  Outside an ``article`` or ``main`` element, a block
    with many links is not.  Everything else is undecided.
@@ -67,13 +68,14 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Blocks:
-    """Collects the blocks of one page: text, linked characters, whether it lies in an article, and marks around it."""
+    """Collects the blocks of one page: text, linked characters, whether it lies in an article, marks around it,
+    and the number of the outermost marked element."""
 
     def __init__(self) -> None:
-        self.done: list[tuple[str, int, bool, int]] = []
+        self.done: list[tuple[str, int, bool, int, int]] = []
         self.open: list[tuple[str, bool, bool]] = []  # elements, whether they are dropped, and whether only marked
         self.parts: list[str] = []
-        self.linked = self.dropped = self.marks = self.articles = self.links = 0
+        self.linked = self.dropped = self.marks = self.articles = self.links = self.marked = 0
 
     def text(self, text: str) -> None:
         if not self.dropped:
@@ -83,7 +85,7 @@ class _Blocks:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.done.append((text, self.linked, self.articles > 0, self.marks))
+            self.done.append((text, self.linked, self.articles > 0, self.marks, self.marked))
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -101,6 +103,7 @@ class _Blocks:
         marked = marked and not drop
         self.open.append((tag, drop, marked))
         self.dropped += drop
+        self.marked += marked and not self.marks
         self.marks += marked
         self.articles += tag in ARTICLE
         self.links += tag == "a"
@@ -136,12 +139,20 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
     return unwrapped(found.done)
 
 
-def unwrapped(found: list[tuple[str, int, bool, int]]) -> list[tuple[str, int, bool]]:
-    """The blocks outside marked elements, and the article if such an element wraps it."""
-    wraps = min((marks for _, _, inside, marks in found if inside), default=0)
+def unwrapped(found: list[tuple[str, int, bool, int, int]]) -> list[tuple[str, int, bool]]:
+    """The blocks outside marked elements, and the article or main text if such an element wraps it."""
+    if not any(inside for _, _, inside, _, _ in found):
+        sizes: dict[tuple[int, int], int] = {}  # main text by marked element and depth of marks
+        for text, linked, inside, marks, element in found:
+            if decide(text, linked, inside):
+                place = (element, marks) if marks else (0, 0)
+                sizes[place] = sizes.get(place, 0) + len(text)
+        wrap = None if (0, 0) in sizes else max(sizes, key=sizes.get, default=None)
+        return [block[:3] for block in found if not block[3] or (block[4], block[3]) == wrap]
+    wraps = min(marks for _, _, inside, marks, _ in found if inside)
     if wraps:
-        wrapped = sum(len(text) for text, _, inside, marks in found if inside and marks == wraps)
-        outside = sum(len(text) for text, linked, inside, marks in found if not marks and decide(text, linked, inside))
+        wrapped = sum(len(text) for text, _, inside, marks, _ in found if inside and marks == wraps)
+        outside = sum(len(text) for text, linked, inside, marks, _ in found if not marks and decide(text, linked, inside))
         wraps *= wrapped > outside
     return [block[:3] for block in found if not block[3] or (block[2] and block[3] == wraps)]
 

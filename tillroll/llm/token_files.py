@@ -4,12 +4,12 @@ A file holds whole documents.  Its ids are replaced by their frequency rank in t
 rank takes one to four bytes: nearly all tokens then take one or two.  The lengths stand apart in
 control bytes, four to a byte, so numpy decodes a file with table lookups and no loop over tokens.
 
-Layout, little-endian: ``TOKN``, crc32 of the rest, then the numbers of documents, tokens and
-distinct ids (unsigned 64-bit each), the ids by rank (32-bit), tokens per document (64-bit),
-control bytes, and rank bytes.
+Layout, little-endian: ``TOKN``, crc32 of the rest, then the numbers of documents, tokens, distinct
+token ids and bytes of document ids (unsigned 64-bit each), the document ids (an Arrow schema and
+batch), the token ids by rank (32-bit), tokens per document (64-bit), control bytes, and rank bytes.
 
-Documents are ordered by id, null first, then by text.  A null text counts as empty and still
-gets its end id.
+Documents are ordered by id, null first, then by a hash of the text; repeated rows are all written.
+A null text counts as empty and still gets its end id.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared_files import file_system, new_folder, write_file
-from tillroll.llm.words import EXACT, pieces, span_hashes, text_bytes, word_spans
+from tillroll.llm.word_codes import word_codes
+from tillroll.llm.words import pieces
 from tillroll.session import stored
 
 MAGIC = b"TOKN"
@@ -62,15 +63,18 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def pack(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """A file's content from all its ids and the number of ids of each document."""
+def pack(ids: np.ndarray, counts: np.ndarray, doc_ids: pa.Array) -> list[bytes]:
+    """A file's content from all its token ids, and the id and number of tokens of each document."""
     frequency = np.bincount(ids) if len(ids) else np.zeros(0, np.int64)
     by_rank = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)].astype("<u4")
     rank_of = np.zeros(len(frequency), dtype=np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     control, data = encode_ranks(rank_of[ids])
+    table = pa.RecordBatch.from_arrays([doc_ids], names=["doc_id"])
+    names = table.schema.serialize().to_pybytes() + table.serialize().to_pybytes()
     parts = [
-        struct.pack("<QQQ", len(counts), len(ids), len(by_rank)),
+        struct.pack("<QQQQ", len(counts), len(ids), len(by_rank), len(names)),
+        names,
         by_rank.tobytes(),
         counts.astype("<u8").tobytes(),
         control.tobytes(),
@@ -82,16 +86,19 @@ def pack(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [MAGIC, struct.pack("<I", check), *parts]
 
 
-def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a file and the number of ids of each document."""
+def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All token ids of a file, and the number of tokens and id of each document."""
     if content[:4] != MAGIC or struct.unpack_from("<I", content, 4)[0] != zlib.crc32(memoryview(content)[8:]):
         raise ValueError("not a complete token file")
-    n_docs, n_ids, n_ranks = struct.unpack_from("<QQQ", content, 8)
-    by_rank = np.frombuffer(content, "<u4", n_ranks, 32)
-    counts = np.frombuffer(content, "<u8", n_docs, 32 + 4 * n_ranks).astype(np.int64)
-    rest = np.frombuffer(content, np.uint8, offset=32 + 4 * n_ranks + 8 * n_docs)
+    n_docs, n_ids, n_ranks, n_names = struct.unpack_from("<QQQQ", content, 8)
+    names = pa.BufferReader(content[40 : 40 + n_names])
+    doc_ids = pa.ipc.read_record_batch(names, pa.ipc.read_schema(names)).column(0)
+    at = 40 + n_names
+    by_rank = np.frombuffer(content, "<u4", n_ranks, at)
+    counts = np.frombuffer(content, "<u8", n_docs, at + 4 * n_ranks).astype(np.int64)
+    rest = np.frombuffer(content, np.uint8, offset=at + 4 * n_ranks + 8 * n_docs)
     controls = -(-n_ids // 4)
-    return by_rank[decode_ranks(rest[:controls], rest[controls:], n_ids)], counts
+    return by_rank[decode_ranks(rest[:controls], rest[controls:], n_ids)], counts, doc_ids
 
 
 class WordEncoder:
@@ -107,11 +114,11 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
+        self.places: dict[str, int] = {}
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words, some thousands in one text: offsets tell which ids belong to which word."""
         for at in range(0, len(words), 5000):
             some = words[at : at + 5000]
@@ -128,22 +135,22 @@ class WordEncoder:
             self.ids[self.used : need] = encoded.ids
             self.starts[known : known + len(some)] = self.used + np.cumsum(lengths) - lengths
             self.lengths[known : known + len(some)] = lengths
-            self.places.update(zip(hashes[at : at + 5000], range(known, known + len(some))))
+            self.places.update(zip(some, range(known, known + len(some))))
             self.used = need
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by ``end_id``, and the number of ids of each."""
-        if len(self.places) > MOST_KEPT_WORDS:
+        if max(len(self.places), self.used // 8) > MOST_KEPT_WORDS:  # long words have many ids
             self.forget()
-        data, offsets = text_bytes(texts)
-        starts, ends, firsts = word_spans(data, offsets)
-        distinct, one, word = np.unique(span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        find = lambda: np.fromiter(map(self.places.get, hashes, repeat(-1)), np.int64, len(hashes))
+        numbers, distinct, firsts = word_codes(texts)
+        occurs = np.zeros(len(distinct), dtype=bool)
+        occurs[numbers] = True
+        word = (np.cumsum(occurs) - 1)[numbers]
+        words = distinct.filter(pa.array(occurs)).to_pylist()
+        find = lambda: np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         places = find()
         if (missing := np.flatnonzero(places < 0)).size:
-            new = [data[a:b].tobytes().decode() for a, b in zip(starts[one[missing]], ends[one[missing]])]
-            self._learn([hashes[k] for k in missing], new)
+            self._learn([words[k] for k in missing])
             places = find()
         lengths = self.lengths[places][word]
         after = np.append(0, np.cumsum(lengths))
@@ -176,8 +183,9 @@ def write_token_files(
 
         def flush() -> pa.RecordBatch:
             per_doc = np.concatenate(counts)
-            path = write_file(folder, f"{part:06d}-{number:04d}", pack(np.concatenate(ids), per_doc))
-            row = [part, number, path, len(per_doc), int(per_doc.sum()), doc_ids]
+            content = pack(np.concatenate(ids), per_doc, pa.array(doc_ids, id_arrow))
+            path = write_file(folder, f"{part:06d}-{number:04d}", content)
+            row = [part, number, path, len(per_doc), int(per_doc.sum())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
         for whole in batches:
@@ -195,9 +203,9 @@ def write_token_files(
 
     from pyspark.sql.pandas.types import to_arrow_type
 
-    names = ["part", "number", "path", "n_docs", "n_tokens", "doc_ids"]
-    id_type = docs.schema[id_col].dataType
-    types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.list_(to_arrow_type(id_type))]
+    names = ["part", "number", "path", "n_docs", "n_tokens"]
+    id_arrow = to_arrow_type(docs.schema[id_col].dataType)
+    types = [pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
     ordered = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .withColumn("tie", F.xxhash64("text"))
@@ -206,10 +214,7 @@ def write_token_files(
         .select("id", "text")
     )
     files = stored(
-        ordered.mapInArrow(
-            write,
-            f"part int, number int, path string, n_docs long, n_tokens long, doc_ids array<{id_type.simpleString()}>",
-        )
+        ordered.mapInArrow(write, "part int, number int, path string, n_docs long, n_tokens long")
     )
     # one short row per file, so a single task can add them up
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -217,29 +222,31 @@ def write_token_files(
     return files.join(first, ["part", "number"])
 
 
-def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Per document of the given files: its first id's place among all ids, number of ids, and their crc32."""
+def read_token_files(files: DataFrame, id_col: str = "doc_id", id_type: str = "long") -> DataFrame:
+    """Per document of the given files: its first id's place among all ids, number of ids, and their crc32.
+
+    ``id_type`` is the type of the document ids that were written.
+    """
 
     def read(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 store, path = file_system(batch.column(0)[row].as_py())
                 with store.open_input_stream(path) as source:
-                    ids, counts = unpack(source.read())
+                    ids, counts, doc_ids = unpack(source.read())
                 ends = np.cumsum(counts)
                 sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends - counts, ends)]
                 starts = batch.column(1)[row].as_py() + ends - counts
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(2)[row].values, pa.array(starts), pa.array(counts), pa.array(sums, pa.int64())],
+                    [doc_ids, pa.array(starts), pa.array(counts), pa.array(sums, pa.int64())],
                     names=[id_col, "start", "n_tokens", "ids_crc32"],
                 )
 
-    kind = files.schema["doc_ids"].dataType.elementType.simpleString()
     tasks = max(1, min(READ_TASKS, files.count()))
     return (
-        files.select("path", "first_token", "doc_ids")
+        files.select("path", "first_token")
         .repartition(tasks)
-        .mapInArrow(read, f"{id_col} {kind}, start long, n_tokens long, ids_crc32 long")
+        .mapInArrow(read, f"{id_col} {id_type}, start long, n_tokens long, ids_crc32 long")
     )
 
 
