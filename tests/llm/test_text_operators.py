@@ -195,6 +195,20 @@ def test_benchmark_items_are_found_in_edited_copies_only(spark):
     assert [r.doc_id for r in benchmark_decontamination.drop_leaks(docs, items).collect()] == [4]
 
 
+def test_documents_are_drawn_as_often_as_their_odds_say(spark, scratch):
+    lengths = {4: 8, 6: 40, 9: 300}  # binary digits of a size: words of a document
+    rows = [(k, "word " * list(lengths.values())[k % 3], "b" if k < 6000 else "a", "") for k in range(9000)]
+    sized, plan = source_mixing.mixing_plan(saved(spark, scratch, rows, DOCS, "odds"))
+    odds = {(r["source"], r["class"]): r["expected"] for r in plan.collect()}
+    copies = source_mixing._copies(sized, plan).groupBy("source", "class").agg({"copies": "avg"}).collect()
+    assert len(copies) == len(odds) == 6
+    assert all(abs(mean - odds[source, size]) < 0.05 for source, size, mean in copies)
+    assert odds["b", 9] / odds["b", 4] == pytest.approx(9 / 4)
+    words = source_mixing._copies(sized, plan).selectExpr("source", "target", "size * copies AS taken")
+    for r in words.groupBy("source", "target").agg({"taken": "sum"}).collect():
+        assert abs(r[2] - r["target"]) <= 300
+
+
 def test_mix_meets_its_targets(docs):
     sized, plan = source_mixing.mixing_plan(docs)
     targets = {r.source: (r.source_size, r.target) for r in plan.collect()}
