@@ -256,6 +256,21 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.coverage, r.first_word, r.last_word) for r in got] == [(1, "MIT", 1.0, 120, 124)]
 
 
+@pytest.mark.parametrize("name", ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0", "GPL-3.0"])
+def test_edited_license_texts_are_found_whole(name):
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    words = re.findall("[A-Za-z0-9]+", max((text for key, text in license_scan.TEMPLATES if key == name), key=len))
+    edited = [f"changed{k}" if k % 10 == 5 else f"{word} added" if k % 50 == 7 else word for k, word in enumerate(words[:-9])]
+    edited += words[-9:]
+    text, _ = license_scan.word_hashes(pa.array([f"{PROSE} {' '.join(edited)} {PROSE}"]), license_scan.PUNCTUATION)
+    [(found, coverage, first, last)] = index.licenses(text)
+    changed = sum(word.startswith("changed") for word in edited)
+    assert found == name and coverage == pytest.approx(1 - changed / len(words))
+    assert (first, last) == (120, len(text) - 121)
+    longest = max(range(len(index.words)), key=lambda k: (index.names[k] == name, len(index.words[k])))
+    assert (index.template == longest).sum() < len(words) / 2  # winnowed
+
+
 def test_short_notices_are_found_after_any_words():
     index = license_scan.TemplateIndex(license_scan.TEMPLATES)
     for k in range(50):

@@ -1,18 +1,25 @@
 """Finds license texts and notices in documents.
 
 1. Templates and documents are cut into words at everything but letters and digits; case does not count.
-2. The word triples of the templates form an inverted index.  Every triple of a document is looked up,
-   so three equal words in a row are enough to find a template, however short it is.
-3. A triple found there names a template and a diagonal.  Alignment in a band around that diagonal
-   tells which words of the template the document has, and where.
+2. The templates' word triples are winnowed: of each run of neighbouring triples only the one with the
+   smallest hash is kept as a fingerprint.  Runs are longer in longer templates; short notices keep
+   every triple, so three equal words in a row are enough to find them.
+3. The fingerprints form an inverted index, in which every triple of a document is looked up.  A
+   fingerprint found there names a template and a diagonal.  Diagonals near which enough of the
+   template's fingerprints lie are candidates.
+4. Alignment in a band around such a diagonal tells which words of the template the document has,
+   and where.
 
 A license is reported where ``LEAST_COVERAGE`` of a template's words are found; of templates that
-overlap in a document, the best covered one counts, then the longer one.  Null texts hold none.
+overlap in a document, the one with the most words found counts, then the better covered one.  So a
+whole license counts rather than the notice it begins with.  Null texts hold none.  Repeated rows are
+each reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +30,11 @@ from tillroll.llm.words import PUNCTUATION, window_hashes, word_hashes
 
 TRIPLE = 3
 LEAST_COVERAGE = 0.8
+LONGEST_RUN = 8  # triples of which one is kept as a fingerprint
+LEAST_FINGERPRINTS = 0.125  # of a template's, near one diagonal; where a fifth of the words are changed, 0.4 are left
 
 #: Public license notices by SPDX identifier.
-TEMPLATES: list[tuple[str, str]] = [
+NOTICES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     (
@@ -70,6 +79,11 @@ TEMPLATES: list[tuple[str, str]] = [
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
+#: The notices and the full license texts, which lie in ``licenses/`` as files named by SPDX identifier.
+TEMPLATES = NOTICES + [
+    (file.stem, file.read_text(encoding="utf-8")) for file in sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+]
+
 
 def banded_matches(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> list[tuple[int, int]]:
     """Pairs (template word, text word) of the longest common subsequence that stays within the band.
@@ -101,44 +115,65 @@ def banded_matches(template: np.ndarray, text: np.ndarray, diagonal: int, band:
     return pairs
 
 
+def winnowed(marks: np.ndarray, run: int) -> np.ndarray:
+    """Places of the smallest mark of each ``run`` neighbouring ones, the last of equal ones."""
+    if len(marks) <= run or run == 1:
+        return np.arange(len(marks)) if run == 1 else np.flatnonzero(marks == marks.min())[-1:]
+    runs = np.lib.stride_tricks.sliding_window_view(marks, run)
+    return np.unique(np.arange(len(runs)) + run - 1 - np.argmin(runs[:, ::-1], axis=1))
+
+
+def band_of(n_words: int) -> int:
+    """How many words may be inserted or left out before a template's words no longer align."""
+    return 2 + n_words // 8
+
+
 class TemplateIndex:
-    """The templates' words, and the places of their triples sorted by hash."""
+    """The templates' words, and the places of their fingerprints sorted by hash."""
 
     def __init__(self, templates: list[tuple[str, str]]):
         hashes, firsts = word_hashes(pa.array([text for _, text in templates], pa.string()), PUNCTUATION)
         self.names = [name for name, _ in templates]
         self.words = [hashes[a:b] for a, b in zip(firsts[:-1], firsts[1:])]
         triples = [window_hashes(words, TRIPLE) for words in self.words]
-        marks = np.concatenate(triples)
+        kept = [winnowed(marks, min(LONGEST_RUN, 1 + len(marks) // 32)) for marks in triples]
+        self.least = [max(1, int(LEAST_FINGERPRINTS * len(places))) for places in kept]
+        marks = np.concatenate([marks[places] for marks, places in zip(triples, kept)])
         order = np.argsort(marks, kind="stable")
         self.marks = marks[order]
-        self.template = np.repeat(np.arange(len(triples)), [len(t) for t in triples])[order]
-        self.place = np.concatenate([np.arange(len(t)) for t in triples])[order]
+        self.template = np.repeat(np.arange(len(kept)), [len(places) for places in kept])[order]
+        self.place = np.concatenate(kept)[order]
 
-    def candidates(self, text: np.ndarray) -> set[tuple[int, int]]:
-        """(template, diagonal) pairs; diagonals within a band of each other count once."""
+    def candidates(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(template, diagonal) pairs near which enough fingerprints lie; of diagonals within half a band, the first."""
         triples = window_hashes(text, TRIPLE)
         left = np.searchsorted(self.marks, triples, side="left")
         places = np.flatnonzero(self.marks[np.minimum(left, len(self.marks) - 1)] == triples)
         left = left[places]
-        right = np.searchsorted(self.marks, triples[places], side="right")
-        hits = sorted(
-            (int(self.template[entry]), int(place - self.place[entry]))
-            for place, a, b in zip(places, left, right)
-            for entry in range(a, b)
-        )
-        return {hit for k, hit in enumerate(hits) if not k or hits[k - 1][0] != hit[0] or hit[1] - hits[k - 1][1] > 1}
+        n_entries = np.searchsorted(self.marks, triples[places], side="right") - left
+        # one row for each entry of the index under each triple found
+        entry = np.arange(n_entries.sum()) + np.repeat(left - np.cumsum(n_entries) + n_entries, n_entries)
+        templates, diagonals = self.template[entry], np.repeat(places, n_entries) - self.place[entry]
+        for template in np.unique(templates).tolist():
+            near = np.sort(diagonals[templates == template])
+            band = band_of(len(self.words[template]))
+            hits = np.searchsorted(near, near + band, side="right") - np.searchsorted(near, near - band, side="left")
+            last = None
+            for diagonal in np.unique(near[hits >= self.least[template]]).tolist():
+                if last is None or diagonal - last > band // 2:
+                    last = diagonal
+                    yield template, diagonal
 
     def licenses(self, text: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
         """(license, coverage, first word, last word) of each license text found."""
         found = []
         for template, diagonal in self.candidates(text):
             words = self.words[template]
-            pairs = banded_matches(words, text, diagonal, 2 + len(words) // 8)
+            pairs = banded_matches(words, text, diagonal, band_of(len(words)))
             if len(pairs) >= LEAST_COVERAGE * len(words):
-                found.append((len(pairs) / len(words), len(words), template, pairs[0][1], pairs[-1][1]))
+                found.append((len(pairs), len(pairs) / len(words), template, pairs[0][1], pairs[-1][1]))
         taken: list[tuple[int, int]] = []
-        for coverage, _, template, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+        for _, coverage, template, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
             if all(last < a or first > b for a, b in taken):
                 taken.append((first, last))
                 yield self.names[template], coverage, first, last
