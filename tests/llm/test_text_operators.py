@@ -264,7 +264,7 @@ def test_edited_license_texts_are_found_whole(name):
     edited += words[-9:]
     text, _ = license_scan.word_hashes(pa.array([f"{PROSE} {' '.join(edited)} {PROSE}"]), license_scan.PUNCTUATION)
     [(found, coverage, first, last)] = index.licenses(text)
-    changed = sum(word.startswith("changed") for word in edited)
+    changed = sum(re.fullmatch(r"changed\d+", word) is not None for word in edited)
     assert found == name and coverage == pytest.approx(1 - changed / len(words))
     assert (first, last) == (120, len(text) - 121)
     longest = max(range(len(index.words)), key=lambda k: (index.names[k] == name, len(index.words[k])))
