@@ -104,8 +104,9 @@ def test_late_alerts_resume_without_repeats(spark, duck_odd, work):
         (stream_jobs.stream_daily_sales, stream_jobs.STREAM_DAILY_SALES_SQL),
         (stream_jobs.stream_refund_matching, stream_jobs.STREAM_REFUND_MATCHING_SQL),
         (stream_jobs.stream_late_purchases, stream_jobs.STREAM_LATE_PURCHASES_SQL),
+        (stream_jobs.sale_version_history, stream_jobs.SALE_VERSION_HISTORY_SQL),
     ],
-    ids=["ingest", "daily", "matching", "late"],
+    ids=["ingest", "daily", "matching", "late", "history"],
 )
 def test_stream_jobs_over_stored_feeds(spark, duck_sf001, job, sql):
     assert_same_rows(job(spark, tables_dir("sf0.01")), duck_sf001, sql)
@@ -126,6 +127,34 @@ def test_upsert_reads_only_touched_blocks(spark, work):
     assert table.read(purchases.schema).count() == purchases.select("transaction_id").distinct().count()
 
 
+def test_late_rows_do_not_widen_the_scan(spark, work):
+    from tillroll.streaming.keyed_table import BLOCK, KeyedTable
+
+    table = KeyedTable(spark, os.path.join(work, "late"), "id", "version", block_bits=4)
+    table.upsert(spark.range(40 * 16).selectExpr("id", "1 AS version"), 0)
+    touched = spark.createDataFrame([(0,), (20,), (39,), (None,)], f"{BLOCK} long")
+    rows = table.stored(touched)
+    assert sorted(r.id // 16 for r in rows.collect()) == [0] * 16 + [20] * 16 + [39] * 16
+    assert {f.split(f"{BLOCK}=")[1].split("/")[0] for f in rows.inputFiles()} >= {"0", "20", "39"}
+    pruned = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"_block#\d+L? < 1\b.*_block#\d+L? > 19\b", pruned), pruned
+
+
+def test_sale_history_grows_by_batches_in_any_order(spark, duck_odd, work):
+    parts = split_feed(tables_dir("odd"), "purchases", os.path.join(work, "parts"))
+    source, state = os.path.join(work, "source"), os.path.join(work, "state")
+    feed_in(parts[1:], source)
+    streams.record_sale_history(spark, source, state, files_per_batch=1)
+    feed_in(parts[:1], source)
+    history = streams.record_sale_history(spark, source, state, files_per_batch=1)
+    assert_same_rows(history, duck_odd, stream_jobs.SALE_VERSION_HISTORY_SQL)
+    current = stream_jobs.STREAM_INGEST_PURCHASES_SQL
+    assert_same_rows(streams.sales_as_of(history, "9999-01-01 00:00:00"), duck_odd, current)
+    then = "2014-06-01 00:00:00"
+    stood = current.replace("QUALIFY", f"WHERE received_at <= TIMESTAMP '{then}' QUALIFY")
+    assert_same_rows(streams.sales_as_of(history, then), duck_odd, stood)
+
+
 def test_ingested_table_serves_the_reports(spark, duck_sf001):
     from tillroll.jobs import retail
     from tillroll.plans import reports as report_sql

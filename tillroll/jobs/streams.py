@@ -49,6 +49,13 @@ def stream_late_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.late_purchase_alerts(spark, source, folder, FILES_PER_BATCH)
 
 
+def sale_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each sale with the period in which it was current, so that any past report can be repeated."""
+    source = FeedSet(spark, tables_dir).path(FeedSet.PURCHASES)
+    folder = streams.job_folder(spark, "sale_history", source)
+    return streams.record_sale_history(spark, source, folder, FILES_PER_BATCH)
+
+
 # ---- SQL statements of the final tables, for DuckDB over the stored feeds ---------
 
 STREAM_INGEST_PURCHASES_SQL = CURRENT_PURCHASES_SQL
@@ -72,3 +79,9 @@ SELECT DISTINCT transaction_id, received_at, sold_at,
 FROM ({LOAD_PURCHASES_SQL})
 WHERE sold_at IS NOT NULL AND received_at > sold_at + INTERVAL 24 HOUR
 """
+
+SALE_VERSION_HISTORY_SQL = f"""
+SELECT * EXCLUDE (received_at), received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY transaction_id ORDER BY received_at) AS valid_to
+FROM (SELECT DISTINCT * FROM ({LOAD_PURCHASES_SQL}))
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,50 @@ def ingest_purchases(spark: SparkSession, source: str, folder: str, files_per_ba
     return table.read(load_purchases(spark.createDataFrame([], schemas.RAW_PURCHASES)).schema)
 
 
+# ---- history: every version of every sale ------------------------------------------
+
+
+class SaleHistory(KeyedTable):
+    """All versions of each sale, with the period in which each was current.
+
+    A version is valid from its arrival until that of the sale's next version; the latest one has no end.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, block_bits: int = 20):
+        super().__init__(spark, f"{folder}/history", "transaction_id", "valid_from", block_bits=block_bits)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Every version once.  A sale's versions lie in one block, so their periods are right again after each merge."""
+        in_order = Window.partitionBy(self.key).orderBy(self.version)
+        repeat = F.lag(self.version).over(in_order).eqNullSafe(F.col(self.version))
+        versions = rows.withColumn("_repeat", repeat).where("NOT _repeat").drop("_repeat")
+        return versions.withColumn("valid_to", F.lead(self.version).over(in_order))
+
+
+def sale_versions(purchases: DataFrame) -> DataFrame:
+    """Typed purchase rows as versions whose end is not known yet."""
+    return purchases.withColumnRenamed("received_at", "valid_from").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+
+
+def record_sale_history(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Add the feed's new files to the stored history of sales; returns the whole history."""
+    table = SaleHistory(spark, folder)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(sale_versions(load_purchases(batch)), batch_id)
+
+    stream = read_feed_stream(spark, source, schemas.RAW_PURCHASES, files_per_batch)
+    run_to_end(stream.writeStream.foreachBatch(merge), f"{folder}/_checkpoint")
+    return table.read(sale_versions(load_purchases(spark.createDataFrame([], schemas.RAW_PURCHASES))).schema)
+
+
+def sales_as_of(history: DataFrame, instant: str) -> DataFrame:
+    """The sales table as it stood at an instant, given as ``yyyy-MM-dd HH:mm:ss``."""
+    at = F.lit(instant).cast("timestamp_ntz")
+    stood = history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    return stood.drop("valid_to").withColumnRenamed("valid_from", "received_at")
+
+
 # ---- per-day sales kept current -----------------------------------------------------
 
 

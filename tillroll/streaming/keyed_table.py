@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK = "_block"
+WIDEST_GAPS = 64  # runs of untouched blocks that a scan leaves out at most; it matches the rest block by block
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -115,21 +116,31 @@ class KeyedTable:
     def stored(self, touched_blocks: DataFrame) -> DataFrame:
         """Stored rows of the given blocks.
 
-        A batch touches few blocks, and neighbouring ones (ids rise with time): the scan is
-        pruned to the folders between the lowest and the highest, then matched block by block.
+        A batch touches few blocks: mostly the newest, and some old ones where late rows belong.
+        The scan is pruned to the folders between the lowest and the highest, without the widest
+        gaps between touched blocks, then matched block by block.
         """
         if not self.exists():
             return None
         table = self.spark.read.parquet(self.path)
-        low, high = touched_blocks.agg(F.min(BLOCK), F.max(BLOCK)).first()
-        near = F.col(BLOCK).isNull() if low is None else F.col(BLOCK).between(low, high) | F.col(BLOCK).isNull()
         wanted = touched_blocks.select(F.col(BLOCK).alias("_wanted")).distinct()
+        low, high = wanted.agg(F.min("_wanted"), F.max("_wanted")).first()
+        near = F.lit(False) if low is None else F.col(BLOCK).between(low, high)
+        width = F.col("_wanted") - F.col("_after")
+        gaps = wanted.where("_wanted IS NOT NULL").withColumn("_after", F.lag("_wanted").over(Window.orderBy("_wanted")))
+        for gap in gaps.where(width > 1).orderBy(width.desc()).limit(WIDEST_GAPS).collect():
+            near &= ~F.col(BLOCK).between(gap["_after"] + 1, gap["_wanted"] - 1)
+        near |= F.col(BLOCK).isNull()
         return table.where(near).join(wanted, F.col(BLOCK).eqNullSafe(F.col("_wanted")), "left_semi")
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """What the table keeps of all rows of some blocks: the newest row per key."""
+        return latest_per_key(rows, self.key, self.version)
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge ``batch`` into the table; rerunning the same batch is harmless."""
         staging = f"{self.path}_staging/batch={batch_id}"
-        fresh = latest_per_key(batch, self.key, self.version).withColumn(BLOCK, self.block())
+        fresh = self.merged(batch).withColumn(BLOCK, self.block())
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if fresh.isEmpty():
@@ -141,8 +152,8 @@ class KeyedTable:
                 return
             if not path_exists(self.spark, staging + "/_SUCCESS"):
                 touched = fresh.select(BLOCK).distinct()
-                merged = latest_per_key(self.stored(touched).unionByName(fresh), self.key, self.version)
-                self._write_blocks(merged, made_here(staging), dynamic=False)
+                rows = self.merged(self.stored(touched).unionByName(fresh))
+                self._write_blocks(rows, made_here(staging), dynamic=False)
             self._replace_blocks(self.spark.read.parquet(staging))
             remove_own_folder(self.spark, staging)
         finally:
