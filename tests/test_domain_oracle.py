@@ -1,4 +1,4 @@
-"""Further retail queries (corrections, refund delays, discounts, export drift) against their SQL."""
+"""Further retail queries (corrections, refunds, discounts, export drift, column profiles) against their SQL."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ CASES = [
     (analytics.discounted_sales_by_product, analytics.DISCOUNTED_SALES_BY_PRODUCT_SQL),
     (quality.export_customer_drift, quality.EXPORT_CUSTOMER_DRIFT_SQL),
     (quality.customer_base_coverage, quality.CUSTOMER_BASE_COVERAGE_SQL),
+    (quality.feed_column_profile, quality.FEED_COLUMN_PROFILE_SQL),
+    (analytics.customer_refund_outliers, analytics.CUSTOMER_REFUND_OUTLIERS_SQL),
 ]
 
 
@@ -22,3 +24,10 @@ CASES = [
 def test_matches_sql(spark, duck_sf001, duck_odd, job, sql, folder):
     con = duck_sf001 if folder == "sf0.01" else duck_odd
     assert_same_rows(job(spark, tables_dir(folder)), con, sql)
+
+
+def test_profile_of_a_table_without_rows(spark):
+    from tillroll.plans.quality import column_profile
+
+    got = column_profile(spark.createDataFrame([], "a long, b string"), "none").collect()
+    assert sorted(map(tuple, got)) == [("none", c, 0, 0, 0, 0, None, None, 0) for c in "ab"]

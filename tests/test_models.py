@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
 from tillroll.jobs import analytics, models
 from tillroll.plans import identity
+from tillroll.plans.models import demand_forecast
 from tillroll.sources.feeds import FeedSet
 
 
@@ -122,3 +123,22 @@ def test_components_settle_on_a_long_chain(spark):
     df = spark.createDataFrame(links, "rec bigint, key string")
     got = dict(spark_rows(min_label_components(df, "rec", "key")))
     assert got == {i: 0 for i in range(n + 1)} | {5000: 5000, 5001: 5000, 6000: 6000}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_beats_last_years_month(spark, folder):
+    sales = FeedSet(spark, tables_dir(folder)).sales().where("product_id IS NOT NULL").cache()
+    units = {
+        (r.product_id, str(r.month)): r.units or 0
+        for r in sales.groupBy("product_id", F.trunc("sold_at", "month").alias("month")).agg(F.sum("total_quantity").alias("units")).collect()
+    }
+    forecast = models.product_demand_forecast(spark, tables_dir(folder)).collect()
+    sold = {p for p, month in units if month < "2015-10-01"}
+    assert sorted((r.product_id, r.sale_month) for r in forecast) == sorted((p, m) for p in sold for m in (10, 11, 12))
+    actual = {(r.product_id, r.sale_month): units.get((r.product_id, f"2015-{r.sale_month}-01"), 0) for r in forecast}
+    error = sum(abs(r.forecast_units - actual[r.product_id, r.sale_month]) for r in forecast)
+    repeated = sum(abs(units.get((p, f"2014-{m}-01"), 0) - n) for (p, m), n in actual.items())
+    assert error <= 0.9 * repeated, (error, repeated)
+    known = demand_forecast(sales.where("sold_at < '2015-10-01'"), models.RESTOCKING_DATE)
+    assert sorted(map(tuple, known.collect())) == sorted(map(tuple, forecast))
+    sales.unpersist()

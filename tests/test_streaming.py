@@ -155,6 +155,18 @@ def test_sale_history_grows_by_batches_in_any_order(spark, duck_odd, work):
     assert_same_rows(streams.sales_as_of(history, then), duck_odd, stood)
 
 
+def test_sales_table_takes_in_new_files_only(spark, duck_odd, work):
+    from tillroll.jobs import retail
+
+    parts = split_feed(tables_dir("odd"), "purchases", os.path.join(work, "parts"))
+    source = os.path.join(work, "purchases.parquet")
+    feed_in(parts[1:], source)
+    retail.current_purchases(spark, work)
+    feed_in(parts[:1], source)
+    assert_same_rows(retail.current_purchases(spark, work), duck_odd, stream_jobs.STREAM_INGEST_PURCHASES_SQL)
+    assert_same_rows(spark.table("retail.sales").drop("_block"), duck_odd, stream_jobs.STREAM_INGEST_PURCHASES_SQL)
+
+
 def test_ingested_table_serves_the_reports(spark, duck_sf001):
     from tillroll.jobs import retail
     from tillroll.plans import reports as report_sql

@@ -65,6 +65,12 @@ def sample_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sample_rows(FeedSet(spark, tables_dir).sales(), SAMPLE_FRACTION)
 
 
+def customer_refund_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers' refunded purchases against what the products they buy explain; high scores are the outliers."""
+    feeds = FeedSet(spark, tables_dir)
+    return analytics.customer_refund_outliers(feeds.sales(), feeds.refunds())
+
+
 # ---- SQL statements, for DuckDB over the stored feeds ----------------------------
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
@@ -238,3 +244,14 @@ FROM sales s JOIN products p ON s.product_id = p.product_id
 WHERE s.total_amount IS NOT NULL AND s.total_quantity >= 1 AND p.product_price IS NOT NULL
 GROUP BY s.product_id
 """
+
+CUSTOMER_REFUND_OUTLIERS_SQL = f"""
+WITH {FEED_CTES_SQL},
+marked AS (SELECT customer_id, product_id, CAST(EXISTS (
+             SELECT 1 FROM refunds r WHERE r.original_transaction_id = s.transaction_id) AS INTEGER) AS refunded
+           FROM sales s WHERE customer_id IS NOT NULL),
+shared AS (SELECT *, avg(refunded) OVER (PARTITION BY product_id) AS share FROM marked)
+SELECT customer_id, count(*) AS sale_count, sum(refunded)::BIGINT AS refunded_sale_count, sum(share) AS expected_refunds,
+       round((sum(refunded) - sum(share)) / sqrt(nullif(sum(share * (1 - share)), 0)), 6) AS excess_score
+FROM shared GROUP BY customer_id
+"""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from tillroll.jobs.lines import PARSE_EXPORT_LINES_SQL, parse_export_lines
 from tillroll.plans import quality
 from tillroll.session import database, ensure_database, output_path
-from tillroll.sources import sinks
+from tillroll.sources import schemas, sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, LOAD_PURCHASES_SQL, FeedSet
 
 
@@ -44,6 +46,19 @@ def refund_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.refund_reconciliation(feeds.unique_refunds(), feeds.sales())
 
 
+def feed_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and distinct values, range and most frequent value's weight of every column as received."""
+    feeds = FeedSet(spark, tables_dir)
+    received = {
+        FeedSet.PRODUCTS: feeds.raw_products(),
+        FeedSet.CUSTOMERS: feeds.raw_customers(),
+        FeedSet.PURCHASES: feeds.raw_purchases(),
+        FeedSet.REFUNDS: feeds.raw_refunds(),
+        FeedSet.CUSTOMER_BASE: feeds.customer_base(),
+    }
+    return reduce(DataFrame.unionByName, [quality.column_profile(table, name) for name, table in received.items()])
+
+
 # ---- SQL statements, for DuckDB over the stored feeds ----------------------------
 
 VALIDATE_PURCHASES_SQL = f"""
@@ -119,3 +134,28 @@ UNION ALL
 SELECT 'repeated_profile_rows', coalesce(sum(n - 1), 0)::BIGINT FROM (
   SELECT count(*) AS n FROM customer_base_raw GROUP BY _col0, _col1, _col2, _col3, _col4)
 """
+
+
+def _column_profile_sql(table: str, field: StructField) -> str:
+    column = field.name
+    text = f"strftime({column}, '%Y-%m-%d %H:%M:%S.%f')" if isinstance(field.dataType, TimestampNTZType) else column
+    blank = f"{column} IS NOT NULL AND trim({column}, ' ') = ''" if isinstance(field.dataType, StringType) else "false"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+       count(*) FILTER ({blank}) AS blank_count, count(DISTINCT {column}) AS distinct_count,
+       CAST(min({text}) AS VARCHAR) AS min_value, CAST(max({text}) AS VARCHAR) AS max_value,
+       coalesce((SELECT max(n) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})), 0) AS top_count
+FROM {table}"""
+
+
+FEED_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_profile_sql(table, field)
+    for table, schema in {
+        FeedSet.PRODUCTS: schemas.RAW_PRODUCTS,
+        FeedSet.CUSTOMERS: schemas.RAW_CUSTOMERS,
+        FeedSet.PURCHASES: schemas.RAW_PURCHASES,
+        FeedSet.REFUNDS: schemas.RAW_REFUNDS,
+        FeedSet.CUSTOMER_BASE: schemas.RAW_CUSTOMER_BASE,
+    }.items()
+    for field in schema.fields
+)

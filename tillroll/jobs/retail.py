@@ -15,6 +15,7 @@ from tillroll.plans import reports
 from tillroll.session import database, ensure_database, output_path, stored
 from tillroll.sources import sinks
 from tillroll.sources.feeds import FEED_CTES_SQL, FeedSet
+from tillroll.streaming import feeds as streams
 
 YEAR = 2013
 MONTH = 5
@@ -48,8 +49,20 @@ def load_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales table: latest version per transaction, written and read back."""
+    """The sales table ``<db>.sales``: one row per transaction, the version received last.
+
+    The first run builds it from the whole feed; later runs merge only the files that have arrived since,
+    in whatever order.  A received file is never changed, only added.  Feeds that are not stored as Parquet
+    are read whole each time.
+    """
     feeds = FeedSet(spark, tables_dir)
+    if feeds.fmt == "parquet":
+        source = feeds.path(FeedSet.PURCHASES)
+        folder = streams.job_folder(spark, "current_purchases", source)
+        sales, table = streams.ingest_purchases(spark, source, folder), streams.sales_table(spark, folder)
+        if table.exists():
+            sinks.note_source(spark, table.register(f"{ensure_database(spark, database(spark))}.sales"), feeds.source)
+            return sales
     return _published(feeds, feeds.sales_from_feed(), "sales")
 
 

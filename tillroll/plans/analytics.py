@@ -291,6 +291,36 @@ def discounted_sales_by_product(sales: DataFrame, products: DataFrame) -> DataFr
     )
 
 
+def customer_refund_outliers(sales: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per customer: refunded sales against those that the refund rates of the products bought explain.
+
+    Each sale is expected to be refunded with its product's share of refunded sales; sales without a
+    product count as one product.  ``excess_score`` is the surplus in standard deviations, NULL where
+    nothing can vary.  Sales are counted per customer and product first, so neither a house account nor a
+    best seller brings more than one row per partner to the join.
+    """
+    refunded = refunds.select(F.col("original_transaction_id").alias("transaction_id"), F.lit(1).alias("refunded"))
+    refunded = refunded.where("transaction_id IS NOT NULL").distinct()
+    counts = (
+        sales.where(F.col("customer_id").isNotNull())
+        .join(refunded, "transaction_id", "left")
+        .groupBy("customer_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("sales"), F.count("refunded").alias("refunds"))
+    )
+    shares = counts.groupBy(F.col("product_id").alias("_product")).agg((F.sum("refunds") / F.sum("sales")).alias("share"))
+    rows = counts.join(shares, F.col("product_id").eqNullSafe(F.col("_product")))
+    share = F.col("share")
+    per_customer = rows.groupBy("customer_id").agg(
+        F.sum("sales").alias("sale_count"),
+        F.sum("refunds").alias("refunded_sale_count"),
+        F.sum(F.col("sales") * share).alias("expected_refunds"),
+        F.sum(F.col("sales") * share * (1 - share)).alias("_variance"),
+    )
+    surplus = F.col("refunded_sale_count") - F.col("expected_refunds")
+    score = F.when(F.col("_variance") > 0, F.round(surplus / F.sqrt("_variance"), 6))
+    return per_customer.withColumn("excess_score", score).drop("_variance")
+
+
 def month_close(raw_purchases: DataFrame) -> DataFrame:
     """Per calendar month: its sales as known when the month ended, and as known today.
 

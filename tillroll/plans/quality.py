@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType, TimestampType
 
 
 def validate_purchases(purchases: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,3 +128,42 @@ def customer_base_coverage(customer_base: DataFrame, customers: DataFrame) -> Da
         .unionByName(check("customer_with_many_segments", segments))
         .unionByName(check("repeated_profile_rows", repeats, F.col("_extra")))
     )
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a table of numbers, times and text, over all its rows.
+
+    Values are counted per column and value first, so a frequent value reaches the next step as a few
+    rows.  Text compares by code point, numbers by value; times are given with six decimals.
+    """
+
+    def cell(field: StructField) -> Column:
+        value, number = F.col(f"`{field.name}`"), F.lit(None).cast("decimal(38,0)")
+        if isinstance(field.dataType, IntegralType):
+            number = value.cast("decimal(38,0)")
+        elif isinstance(field.dataType, (TimestampNTZType, TimestampType)):
+            value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        elif not isinstance(field.dataType, StringType):
+            raise ValueError(f"column {field.name} holds {field.dataType.simpleString()}: only whole numbers, times and text have a profile")
+        return F.struct(F.lit(field.name).alias("column_name"), number.alias("number"), value.cast("string").alias("value"))
+
+    cells = table.select(F.explode(F.array(*[cell(f) for f in table.schema.fields])).alias("cell")).select("cell.*")
+    counted = cells.groupBy("column_name", "number", "value").agg(F.count(F.lit(1)).alias("n"))
+    known, in_order = F.col("value").isNotNull(), F.struct("number", "value")
+    profile = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(~known, F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.min(F.when(known, in_order))["value"].alias("min_value"),
+        F.max(F.when(known, in_order))["value"].alias("max_value"),
+        F.max(F.when(known, F.col("n"))).alias("top_count"),
+    )
+    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
+    whole = columns.join(profile, "column_name", "left")  # a table without rows still has columns
+    counts = {"row_count", "null_count", "blank_count", "distinct_count", "top_count"}
+    return whole.select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) if c in counts else c for c in profile.columns[1:]],
+    )

@@ -93,12 +93,17 @@ def publish_table(
     if source is not None:
         note_source(spark, fresh, source)
     rows = spark.read.schema(spark.table(fresh).schema).option("basePath", folder).parquet(folder)
+    free_name(spark, name)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+    return rows
+
+
+def free_name(spark: SparkSession, name: str) -> None:
+    """Take a table's name out of the catalog; its files stay.  A table that owns its files is refused."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"table {name} owns its files, which would be lost: drop or rename it first")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
-    return rows
 
 
 def note_source(spark: SparkSession, name: str, source: str) -> None:

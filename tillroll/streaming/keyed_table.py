@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.sources.sinks import free_name
+
 BLOCK = "_block"
 WIDEST_GAPS = 64  # runs of untouched blocks that a scan leaves out at most; it matches the rest block by block
 
@@ -108,7 +110,7 @@ class KeyedTable:
 
     def register(self, name: str) -> str:
         """Name the table in the catalog (external, over its block folders)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        free_name(self.spark, name)
         self.spark.catalog.createTable(name, path=self.path, source="parquet")
         self.spark.catalog.recoverPartitions(name)
         return name
@@ -141,15 +143,15 @@ class KeyedTable:
         """Merge ``batch`` into the table; rerunning the same batch is harmless."""
         staging = f"{self.path}_staging/batch={batch_id}"
         fresh = self.merged(batch).withColumn(BLOCK, self.block())
+        if not self.exists():
+            # nothing stored yet, so nothing can be lost: write the blocks
+            # directly; a rerun after a stop merges with what was written
+            self._replace_blocks(fresh)
+            return
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if fresh.isEmpty():
                 return
-            if not self.exists():
-                # nothing stored yet, so nothing can be lost: write the blocks
-                # directly; a rerun after a stop merges with what was written
-                self._replace_blocks(fresh)
-                return
             if not path_exists(self.spark, staging + "/_SUCCESS"):
                 touched = fresh.select(BLOCK).distinct()
                 rows = self.merged(self.stored(touched).unionByName(fresh))
