@@ -233,6 +233,20 @@ def test_token_files_round_trip(spark, docs):
     assert (token_files.decode_ranks(*token_files.encode_ranks(ranks), len(ranks)) == ranks).all()
 
 
+def test_reading_token_files_gives_back_the_encoder(tmp_path):
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        encoder = token_files.word_encoder(f.read())
+    ids, counts = encoder.encode(pa.array([PROSE, "two words"]), token_files.END_ID)
+    path = tmp_path / "file"
+    path.write_bytes(b"".join(token_files.pack(ids, counts, pa.array([1, 2]))))
+    assert token_files.word_encoder.cache_info().currsize == 1
+
+    batch = pa.RecordBatch.from_pydict({"path": [str(path)], "first_token": [0]})
+    (read,) = token_files._documents("doc_id")(iter([batch]))
+    assert read.column("n_tokens").to_pylist() == counts.tolist()
+    assert token_files.word_encoder.cache_info().currsize == 0
+
+
 def test_token_counts_equal_greedy_cutting(docs):
     vocabulary = [bytes([b]) for b in range(256)] + [b" w", b"wor", b" word", b"word1", b"and", b" an", b"d1"]
     longest = max(map(len, vocabulary))

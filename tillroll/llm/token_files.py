@@ -165,6 +165,16 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def release_encoder() -> None:
+    """Give back the memory of the process's encoder.
+
+    Spark's Python processes outlive the job that wrote the files, and the words of large texts
+    would take hundreds of megabytes from every later step.
+    """
+    word_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def write_token_files(
     docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID
 ) -> DataFrame:
@@ -222,13 +232,9 @@ def write_token_files(
     return files.join(first, ["part", "number"])
 
 
-def read_token_files(files: DataFrame, id_col: str = "doc_id", id_type: str = "long") -> DataFrame:
-    """Per document of the given files: its first id's place among all ids, number of ids, and their crc32.
-
-    ``id_type`` is the type of the document ids that were written.
-    """
-
-    def read(batches) -> Iterator[pa.RecordBatch]:
+def _documents(id_col: str):
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        release_encoder()  # all files are written by now
         for batch in batches:
             for row in range(batch.num_rows):
                 store, path = file_system(batch.column(0)[row].as_py())
@@ -242,11 +248,19 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id", id_type: str = "l
                     names=[id_col, "start", "n_tokens", "ids_crc32"],
                 )
 
+    return run
+
+
+def read_token_files(files: DataFrame, id_col: str = "doc_id", id_type: str = "long") -> DataFrame:
+    """Per document of the given files: its first id's place among all ids, number of ids, and their crc32.
+
+    ``id_type`` is the type of the document ids that were written.
+    """
     tasks = max(1, min(READ_TASKS, files.count()))
     return (
         files.select("path", "first_token")
         .repartition(tasks)
-        .mapInArrow(read, f"{id_col} {id_type}, start long, n_tokens long, ids_crc32 long")
+        .mapInArrow(_documents(id_col), f"{id_col} {id_type}, start long, n_tokens long, ids_crc32 long")
     )
 
 
